@@ -13,9 +13,8 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from merchrank.operators import cleaning, enrich, panel, segments, valuation
+from merchrank.operators import cleaning, enrich, features, panel, regions, segments, valuation
 from merchrank.sources.tables import read_raw
 
 
@@ -103,5 +102,45 @@ class Project:
     def ranking(self) -> DataFrame:
         return self.ranking_from(self.metrics, self.segmented)
 
-    def orders_in_range(self) -> DataFrame:
-        return self.curated.where(F.col("dollar_value").isNotNull())
+    # Regions ------------------------------------------------------------
+    @cached_property
+    def filled_postcodes(self) -> DataFrame:
+        return regions.fill_postcode_area(self.raw("postcodes"))
+
+    @cached_property
+    def postcode_info(self) -> DataFrame:
+        return regions.postcode_info(self.filled_postcodes, self.raw("lga_income"))
+
+    @cached_property
+    def state_rates(self) -> DataFrame:
+        return regions.state_fraud_rates(self.raw("fraud_survey"), self.raw("state_codes"))
+
+    @cached_property
+    def regional_risk(self) -> DataFrame:
+        return regions.regional_risk(self.consumer_labels, self.consumers)
+
+    # Features -------------------------------------------------------------
+    @cached_property
+    def spend_profile(self) -> DataFrame:
+        return features.consumer_spend_profile(self.enriched)
+
+    @cached_property
+    def income_ratios(self) -> DataFrame:
+        return features.consumer_income_ratios(self.spend_profile, self.consumers,
+                                               self.postcode_info)
+
+    @cached_property
+    def consumer_features(self) -> DataFrame:
+        return features.consumer_level_features(self.consumer_labels, self.spend_profile,
+                                                self.income_ratios, self.consumers,
+                                                self.state_rates)
+
+    @cached_property
+    def order_features(self) -> DataFrame:
+        return features.order_level_features(self.enriched, self.spend_profile,
+                                             self.income_ratios, self.consumer_labels,
+                                             self.consumers)
+
+    @cached_property
+    def merchant_features(self) -> DataFrame:
+        return features.merchant_order_features(self.enriched)

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchrank.operators import panel, sales, segments, valuation
+from merchrank.operators import cleaning, features, panel, profiling, regions, sales, segments, valuation
 from merchrank.operators.ranking import top_k
+from merchrank.plans.pipeline import RankingJob
 from merchrank.plans.project import Project
+from merchrank.session import run_folder
 
 
 # Curation -----------------------------------------------------------------
@@ -159,6 +161,257 @@ def rank_merchants_lazy(spark: SparkSession, base: str) -> DataFrame:
     return Project(spark, base).ranking
 
 
-def segment_value_summary_of(ranking: DataFrame) -> DataFrame:
-    return valuation.segment_summary(ranking)
 
+def rank_merchants(spark: SparkSession, base: str,
+                   work_dir: str | None = None) -> DataFrame:
+    """The flagship run: raw tables to per-segment rankings.
+
+    Every stage is written under ``work_dir`` (by default a new folder under
+    the session's checkpoint directory) and a rerun with the same folder
+    resumes after the last finished stage.  Returns the ranking.
+    """
+    job = RankingJob(spark, base, work_dir or run_folder(spark, "rank_merchants"))
+    return job.run()
+
+
+def select_portfolio(spark: SparkSession, base: str,
+                     work_dir: str | None = None) -> DataFrame:
+    """The top twenty merchants of each segment, written as a table."""
+    job = RankingJob(spark, base, work_dir or run_folder(spark, "select_portfolio"))
+    job.run()
+    return job.portfolio()
+
+
+def segment_value_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Ranked merchants and their total risk-adjusted value per segment."""
+    return valuation.segment_summary(Project(spark, base).ranking)
+
+
+# Profiling ------------------------------------------------------------------
+
+AUDIT_STAGES = ["swap_ids", "dedup", "date_range", "amount_floor", "merchant_join"]
+
+
+def row_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Rows before and after each curation and enrichment stage.
+
+    One pass: raw orders are grouped on their five order columns (a
+    mergeable count of copies), flagged for a mapped user, the date span,
+    the amount floor and a known merchant, and the stage counts are sums of
+    those flags.
+    """
+    p = Project(spark, base)
+    raw = p.raw("purchases")
+    users = p.raw("user_map").select("user_id", F.lit(True).alias("__mapped"))
+    known = p.merchants.select("merchant_abn").distinct().withColumn("__known", F.lit(True))
+    rows = (raw.groupBy(*cleaning.ORDER_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+            .join(users, "user_id", "left")
+            .join(known, "merchant_abn", "left"))
+    mapped = F.col("__mapped").isNotNull()
+    in_range = mapped & F.col("order_datetime").between(
+        F.lit(cleaning.ORDER_START), F.lit(cleaning.ORDER_END))
+    floor = in_range & (F.col("dollar_value") > 1.0)
+    merchant = floor & F.col("__known").isNotNull()
+    counts = rows.agg(
+        F.sum("__copies").alias("n_0"),
+        F.coalesce(F.sum(F.when(mapped, F.col("__copies"))), F.lit(0)).alias("n_1"),
+        F.count_if(mapped).alias("n_2"),
+        F.count_if(in_range).alias("n_3"),
+        F.count_if(floor).alias("n_4"),
+        F.count_if(merchant).alias("n_5"))
+    return profiling.stage_audit(counts, AUDIT_STAGES)
+
+
+def missing_value_report(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values per column of the raw order table, in one pass."""
+    return profiling.missing_values(Project(spark, base).raw("purchases"))
+
+
+def describe_columns(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean, stddev, min and max of amounts and of both label tables."""
+    p = Project(spark, base)
+    return (profiling.describe_column(p.curated, "dollar_value", "dollar_value")
+            .unionByName(profiling.describe_column(
+                p.consumer_labels, "fraud_probability", "consumer_fraud_probability"))
+            .unionByName(profiling.describe_column(
+                p.merchant_labels, "fraud_probability", "merchant_fraud_probability")))
+
+
+def approx_amount_quartiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate amount quartiles per merchant over all curated orders."""
+    return profiling.approx_quartiles(Project(spark, base).curated, "merchant_abn",
+                                      "dollar_value")
+
+
+def label_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Entities and how many of them carry a fraud label, per kind."""
+    p = Project(spark, base)
+
+    def coverage(kind, dim, key, labels):
+        ents = dim.where(F.col(key).isNotNull()).select(key).distinct()
+        flagged = ents.join(labels.select(key).distinct().withColumn("__l", F.lit(1)),
+                            key, "left")
+        return flagged.agg(F.lit(kind).alias("kind"),
+                           F.count(F.lit(1)).alias("entities"),
+                           F.count("__l").alias("labelled"))
+
+    return (coverage("consumer", p.consumers, "consumer_id", p.consumer_labels)
+            .unionByName(coverage("merchant", p.merchants, "merchant_abn", p.merchant_labels)))
+
+
+def label_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Daily label count and mean per labelled consumer and merchant."""
+    p = Project(spark, base)
+    c = features.label_means(p.consumer_labels, "consumer_id").select(
+        F.lit("consumer").alias("kind"), F.col("consumer_id").alias("entity_id"),
+        "label_count", "mean_probability")
+    m = features.label_means(p.merchant_labels, "merchant_abn").select(
+        F.lit("merchant").alias("kind"), F.col("merchant_abn").alias("entity_id"),
+        "label_count", "mean_probability")
+    return c.unionByName(m)
+
+
+def consumer_state_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Consumers per state (exact values; NULL is its own group)."""
+    return profiling.value_counts(Project(spark, base).consumers, "state", "consumers")
+
+
+def amount_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Fifty equal-width bins of enriched order values."""
+    return profiling.equal_width_histogram(Project(spark, base).enriched,
+                                           "dollar_value", 50)
+
+
+def amount_density(spark: SparkSession, base: str) -> DataFrame:
+    """Gaussian kernel density of enriched order values on 100 points."""
+    return profiling.kernel_density(Project(spark, base).enriched, "dollar_value", 100)
+
+
+def commission_box_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Box-plot figures of merchant commission per revenue level."""
+    p = Project(spark, base)
+    prof = sales.merchant_profitability(p.enriched).join(
+        p.merchants.select("merchant_abn", "revenue_level"), "merchant_abn")
+    return profiling.box_stats(prof, "revenue_level", "total_commission")
+
+
+def order_calendar_features(spark: SparkSession, base: str) -> DataFrame:
+    """Period, year, month, weekday and weekend flag of each curated order."""
+    return features.order_calendar(Project(spark, base).curated)
+
+
+def order_amount_zscore(spark: SparkSession, base: str) -> DataFrame:
+    """Each order's amount in merchant standard deviations from its mean."""
+    return features.order_amount_zscore(Project(spark, base).enriched)
+
+
+def merchant_volume_zscore(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly order volume per merchant and its z-score over active months."""
+    return features.merchant_volume_zscore(Project(spark, base).enriched)
+
+
+def seasonal_fraud_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and mean known consumer probability by month of the year."""
+    return features.seasonal_profile(Project(spark, base).enriched)
+
+
+# Regions --------------------------------------------------------------------
+
+def fill_postcode_area(spark: SparkSession, base: str) -> DataFrame:
+    """Missing area codes filled from the nearest postcode that has one."""
+    return Project(spark, base).filled_postcodes.select("postcode", "lgacode",
+                                                        "donor_postcode")
+
+
+def impute_area_income(spark: SparkSession, base: str) -> DataFrame:
+    """Income figures per postcode, copied from the nearest matched one
+    where its area has no income row."""
+    p = Project(spark, base)
+    return regions.impute_area_income(p.filled_postcodes, p.raw("lga_income"))
+
+
+def postcodes_without_income(spark: SparkSession, base: str) -> DataFrame:
+    """Postcodes whose area code has no income row."""
+    p = Project(spark, base)
+    return regions.postcodes_without_income(p.filled_postcodes, p.raw("lga_income"))
+
+
+def build_postcode_info(spark: SparkSession, base: str) -> DataFrame:
+    """The postcode lookup with area codes and income filled."""
+    return Project(spark, base).postcode_info
+
+
+def build_state_fraud_rates(spark: SparkSession, base: str) -> DataFrame:
+    """State victimisation rate and its relative standard error."""
+    return Project(spark, base).state_rates
+
+
+def regional_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Consumer fraud label statistics per postcode and per state."""
+    return Project(spark, base).regional_risk
+
+
+def region_risk_layer(spark: SparkSession, base: str) -> DataFrame:
+    """GeoJSON features per postcode boundary with consumers and risk."""
+    p = Project(spark, base)
+    return regions.region_layer(p.raw("boundaries"), p.consumers, p.regional_risk)
+
+
+# Features -------------------------------------------------------------------
+
+def consumer_spend_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, min, max, count and spread of order values per consumer."""
+    return Project(spark, base).spend_profile.drop("total_value")
+
+
+def consumer_income_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Largest order and total spend over 1.5 years of postcode income."""
+    return Project(spark, base).income_ratios
+
+
+def consumer_risk_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled consumers ranked by mean fraud probability."""
+    return features.consumer_risk_rank(Project(spark, base).consumer_labels)
+
+
+def consumer_trailing_week_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Per order, its consumer's orders over the eight days ending that day."""
+    e = Project(spark, base).enriched.select("order_id", "consumer_id", "order_datetime")
+    return features.trailing_order_counts(e).select(
+        "order_id", "consumer_id", "order_datetime", "orders_last_7_days")
+
+
+def consumer_level_features(spark: SparkSession, base: str) -> DataFrame:
+    """Scaled, logged features per labelled consumer."""
+    return Project(spark, base).consumer_features
+
+
+def order_level_features(spark: SparkSession, base: str) -> DataFrame:
+    """Per-order features of the order-level consumer fraud model."""
+    return Project(spark, base).order_features.drop("consumer_id", "order_datetime")
+
+
+def merchant_order_features(spark: SparkSession, base: str) -> DataFrame:
+    """Per-order features of the merchant fraud model."""
+    return Project(spark, base).merchant_features.drop("order_datetime")
+
+
+CORRELATION_COLUMNS = ["label", "label_count", "mean_value", "max_value", "stddev_value",
+                       "postcode_mean", "victimisation_rate", "max_over_mean",
+                       "max_over_median", "total_over_mean", "total_over_median"]
+
+
+def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of every pair of consumer features and label."""
+    return profiling.correlation_matrix(Project(spark, base).consumer_features,
+                                        CORRELATION_COLUMNS)
+
+
+def income_ratio_vs_label(spark: SparkSession, base: str) -> DataFrame:
+    """Twenty bins of largest order over income with the mean label."""
+    p = Project(spark, base)
+    means = features.label_means(p.consumer_labels, "consumer_id").where(
+        F.col("mean_probability").isNotNull())
+    rows = p.income_ratios.join(means, "consumer_id")
+    return profiling.binned_mean(rows, "max_over_mean", "mean_probability", 20,
+                                 "consumers", "mean_label")
