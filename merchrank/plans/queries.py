@@ -415,3 +415,4 @@ def income_ratio_vs_label(spark: SparkSession, base: str) -> DataFrame:
     rows = p.income_ratios.join(means, "consumer_id")
     return profiling.binned_mean(rows, "max_over_mean", "mean_probability", 20,
                                  "consumers", "mean_label")
+
