@@ -278,3 +278,228 @@ PORTFOLIO_SQL = _PANEL + "SELECT * FROM ranking WHERE segment_rank <= 20"
 SEGMENT_VALUE_SQL = _PANEL + (
     "SELECT segments, count(*) AS merchants, sum(risk_adjusted_epv) AS total_value "
     "FROM ranking GROUP BY segments")
+
+# Profiling -------------------------------------------------------------------
+
+_AUDIT = """
+audit_groups AS (
+  SELECT user_id, merchant_abn, dollar_value, order_id, order_datetime, count(*) AS copies
+  FROM purchases GROUP BY ALL
+),
+audit_flags AS (
+  SELECT g.*, m.user_id IS NOT NULL AS mapped, k.merchant_abn IS NOT NULL AS known
+  FROM audit_groups g
+  LEFT JOIN user_map m ON g.user_id = m.user_id
+  LEFT JOIN (SELECT DISTINCT merchant_abn FROM merchants) k ON g.merchant_abn = k.merchant_abn
+),
+audit_counts AS (
+  SELECT sum(copies) AS n0, coalesce(sum(copies) FILTER (WHERE mapped), 0) AS n1,
+    count(*) FILTER (WHERE mapped) AS n2,
+    count(*) FILTER (WHERE mapped AND order_datetime BETWEEN DATE '2021-03-01' AND DATE '2022-08-28') AS n3,
+    count(*) FILTER (WHERE mapped AND order_datetime BETWEEN DATE '2021-03-01' AND DATE '2022-08-28'
+                     AND dollar_value > 1) AS n4,
+    count(*) FILTER (WHERE mapped AND order_datetime BETWEEN DATE '2021-03-01' AND DATE '2022-08-28'
+                     AND dollar_value > 1 AND known) AS n5
+  FROM audit_flags
+),
+audit_rows AS (
+  SELECT 'swap_ids' AS stage, n0 AS b, n1 AS a FROM audit_counts
+  UNION ALL SELECT 'dedup', n1, n2 FROM audit_counts
+  UNION ALL SELECT 'date_range', n2, n3 FROM audit_counts
+  UNION ALL SELECT 'amount_floor', n3, n4 FROM audit_counts
+  UNION ALL SELECT 'merchant_join', n4, n5 FROM audit_counts
+)"""
+ROW_AUDIT_SQL = _with(BASE_CTES, _AUDIT) + f"""
+SELECT stage, CAST(b AS BIGINT) AS rows_before, CAST(a AS BIGINT) AS rows_after,
+       {_half_away('CAST((b - a) * 100 AS HUGEINT)', 'CAST(b AS HUGEINT)')} AS pct_removed
+FROM audit_rows
+"""
+MISSING_VALUES_SQL = """
+SELECT count(*) FILTER (WHERE user_id IS NULL) AS user_id_missing_count,
+  count(*) FILTER (WHERE merchant_abn IS NULL) AS merchant_abn_missing_count,
+  count(*) FILTER (WHERE dollar_value IS NULL OR isnan(dollar_value)) AS dollar_value_missing_count,
+  count(*) FILTER (WHERE order_id IS NULL) AS order_id_missing_count,
+  count(*) FILTER (WHERE order_datetime IS NULL) AS order_datetime_missing_count,
+  count(*) FILTER (WHERE snapshot IS NULL) AS snapshot_missing_count
+FROM purchases
+"""
+DESCRIBE_SQL = _BASE + """
+SELECT 'dollar_value' AS column_name, count(dollar_value) AS n, avg(dollar_value) AS mean,
+  stddev_samp(dollar_value) AS stddev, min(dollar_value) AS min, max(dollar_value) AS max FROM curated
+UNION ALL
+SELECT 'consumer_fraud_probability', count(fraud_probability), avg(fraud_probability),
+  stddev_samp(fraud_probability), min(fraud_probability), max(fraud_probability) FROM clabels
+UNION ALL
+SELECT 'merchant_fraud_probability', count(fraud_probability), avg(fraud_probability),
+  stddev_samp(fraud_probability), min(fraud_probability), max(fraud_probability) FROM mlabels
+"""
+_CONSUMERS = """
+consumers AS (
+  SELECT DISTINCT f[1] AS name, TRY_CAST(f[6] AS BIGINT) AS consumer_id, f[5] AS gender,
+         f[3] AS state, TRY_CAST(f[4] AS INTEGER) AS postcode
+  FROM (SELECT string_split(record, '|') AS f FROM consumer_records)
+)"""
+LABEL_COVERAGE_SQL = _with(BASE_CTES, _CONSUMERS) + """
+SELECT 'consumer' AS kind, count(*) AS entities,
+  count(*) FILTER (WHERE consumer_id IN (SELECT consumer_id FROM clabels)) AS labelled
+FROM (SELECT DISTINCT consumer_id FROM consumers WHERE consumer_id IS NOT NULL)
+UNION ALL
+SELECT 'merchant', count(*),
+  count(*) FILTER (WHERE merchant_abn IN (SELECT merchant_abn FROM mlabels))
+FROM (SELECT DISTINCT merchant_abn FROM merchants)
+"""
+LABEL_STATS_SQL = _BASE + """
+SELECT 'consumer' AS kind, consumer_id AS entity_id, count(*) AS label_count,
+  avg(fraud_probability) AS mean_probability FROM clabels GROUP BY consumer_id
+UNION ALL
+SELECT 'merchant', merchant_abn, count(*), avg(fraud_probability) FROM mlabels GROUP BY merchant_abn
+"""
+STATE_COUNTS_SQL = _with(_CONSUMERS) + (
+    "SELECT state, count(*) AS consumers FROM consumers GROUP BY state")
+HISTOGRAM_SQL = _BASE + """, hb AS (
+  SELECT min(dollar_value) AS lo, (max(dollar_value) - min(dollar_value)) / 50.0 AS width
+  FROM enriched HAVING count(*) > 0),
+hc AS (
+  SELECT CASE WHEN width = 0 THEN 1
+              ELSE least(CAST(floor((dollar_value - lo) / width) AS INTEGER) + 1, 50) END AS bin,
+         count(*) AS n
+  FROM enriched, hb GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * width AS lower, lo + g.bin * width AS upper,
+       CAST(coalesce(hc.n, 0) AS BIGINT) AS orders
+FROM range(1, 51) g(bin) CROSS JOIN hb LEFT JOIN hc ON hc.bin = g.bin
+"""
+CALENDAR_SQL = _BASE + """
+SELECT order_id, strftime(order_datetime, '%Y-%m') AS period, CAST(year(order_datetime) AS INTEGER) AS year,
+  CAST(month(order_datetime) AS INTEGER) AS month, CAST(dayofweek(order_datetime) + 1 AS INTEGER) AS weekday,
+  CASE WHEN dayofweek(order_datetime) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
+FROM curated
+"""
+AMOUNT_ZSCORE_SQL = _BASE + """
+SELECT order_id, merchant_abn, dollar_value,
+  CASE WHEN s IS NULL OR s = 0 THEN 0.0 ELSE (dollar_value - m) / s END AS std_diff_dollar_value
+FROM (SELECT *, avg(dollar_value) OVER w AS m, stddev_samp(dollar_value) OVER w AS s
+      FROM enriched WINDOW w AS (PARTITION BY merchant_abn))
+"""
+VOLUME_ZSCORE_SQL = _BASE + """
+SELECT merchant_abn, period, monthly_order_volume,
+  CASE WHEN s IS NULL OR s = 0 THEN 0.0 ELSE (monthly_order_volume - m) / s END AS std_diff_order_volume
+FROM (SELECT *, avg(monthly_order_volume) OVER w AS m, stddev_samp(monthly_order_volume) OVER w AS s
+      FROM (SELECT merchant_abn, strftime(order_datetime, '%Y-%m') AS period,
+                   count(*) AS monthly_order_volume FROM enriched GROUP BY ALL)
+      WINDOW w AS (PARTITION BY merchant_abn))
+"""
+SEASONAL_SQL = _BASE + """
+SELECT CAST(month(order_datetime) AS INTEGER) AS month, count(*) AS num_orders,
+  avg(consumer_fp) AS mean_consumer_fp
+FROM enriched GROUP BY 1
+"""
+SPEND_PROFILE_SQL = _BASE + """
+SELECT consumer_id, avg(dollar_value) AS mean_value, min(dollar_value) AS min_value,
+  max(dollar_value) AS max_value, count(*) AS num_orders, stddev_samp(dollar_value) AS stddev_value
+FROM enriched GROUP BY consumer_id
+"""
+TRAILING_WEEK_SQL = _BASE + """
+SELECT order_id, consumer_id, order_datetime,
+  count(*) OVER (PARTITION BY consumer_id ORDER BY order_datetime
+                 RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW) AS orders_last_7_days
+FROM enriched
+"""
+RISK_RANK_SQL = _BASE + """
+SELECT consumer_id, mean_probability,
+  CAST(rank() OVER (ORDER BY mean_probability DESC) AS INTEGER) AS risk_rank
+FROM (SELECT consumer_id, avg(fraud_probability) AS mean_probability FROM clabels GROUP BY 1)
+WHERE mean_probability IS NOT NULL
+"""
+REGIONAL_RISK_SQL = _with(BASE_CTES, _CONSUMERS) + """
+SELECT 'postcode' AS level, lpad(CAST(c.postcode AS VARCHAR), 4, '0') AS region, count(*) AS label_rows,
+  avg(l.fraud_probability) AS mean_probability, max(l.fraud_probability) AS max_probability
+FROM clabels l JOIN consumers c ON l.consumer_id = c.consumer_id
+WHERE c.postcode IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'state', c.state, count(*), avg(l.fraud_probability), max(l.fraud_probability)
+FROM clabels l JOIN consumers c ON l.consumer_id = c.consumer_id
+WHERE c.state IS NOT NULL GROUP BY 2
+"""
+
+# Regions ----------------------------------------------------------------------
+
+_POSTCODES = """
+kept AS (
+  SELECT postcode, state, long, lat, lgacode FROM postcodes
+  QUALIFY row_number() OVER (PARTITION BY postcode ORDER BY line_no) = 1
+),
+area_donors AS (
+  SELECT * FROM kept WHERE lgacode IS NOT NULL AND long IS NOT NULL AND lat IS NOT NULL
+),
+area_fill AS (
+  SELECT t.postcode, d.lgacode, d.postcode AS donor
+  FROM kept t JOIN area_donors d ON TRUE
+  WHERE t.lgacode IS NULL AND t.long IS NOT NULL AND t.lat IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY t.postcode ORDER BY
+    (t.long - d.long) * (t.long - d.long) + (t.lat - d.lat) * (t.lat - d.lat), d.postcode) = 1
+),
+filled AS (
+  SELECT k.postcode, k.state, k.long, k.lat, coalesce(k.lgacode, f.lgacode) AS lgacode,
+         CASE WHEN k.lgacode IS NULL THEN f.donor END AS donor_postcode
+  FROM kept k LEFT JOIN area_fill f ON k.postcode = f.postcode
+),
+income AS (
+  SELECT CAST(trim(lga) AS INTEGER) AS lga,
+    CASE WHEN lower(trim(median_age)) = 'np' THEN 42 ELSE TRY_CAST(replace(trim(median_age), ',', '') AS INTEGER) END AS median_age,
+    CASE WHEN lower(trim(median_age)) = 'np' THEN 58591 ELSE TRY_CAST(replace(trim(median_income), ',', '') AS INTEGER) END AS median_income,
+    CASE WHEN lower(trim(median_age)) = 'np' THEN 75878 ELSE TRY_CAST(replace(trim(mean_income), ',', '') AS INTEGER) END AS mean_income
+  FROM lga_income WHERE regexp_full_match(trim(lga), '[0-9]+')
+),
+own_income AS (
+  SELECT f.postcode, f.long, f.lat, i.median_age, i.median_income, i.mean_income
+  FROM filled f JOIN income i ON f.lgacode = i.lga
+),
+copied_income AS (
+  SELECT t.postcode, d.median_age, d.median_income, d.mean_income
+  FROM filled t JOIN own_income d ON d.long IS NOT NULL AND d.lat IS NOT NULL
+  WHERE t.postcode NOT IN (SELECT postcode FROM own_income)
+    AND t.long IS NOT NULL AND t.lat IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY t.postcode ORDER BY
+    (t.long - d.long) * (t.long - d.long) + (t.lat - d.lat) * (t.lat - d.lat), d.postcode) = 1
+),
+area_income AS (
+  SELECT postcode, median_age, median_income, mean_income, FALSE AS imputed FROM own_income
+  UNION ALL SELECT postcode, median_age, median_income, mean_income, TRUE FROM copied_income
+  UNION ALL SELECT postcode, NULL::INTEGER, NULL::INTEGER, NULL::INTEGER, FALSE FROM filled
+    WHERE postcode NOT IN (SELECT postcode FROM own_income)
+      AND postcode NOT IN (SELECT postcode FROM copied_income)
+),
+postcode_info AS (
+  SELECT f.postcode, f.state, f.long, f.lat, f.lgacode, a.median_age, a.median_income, a.mean_income
+  FROM filled f LEFT JOIN area_income a ON f.postcode = a.postcode
+)"""
+FILL_POSTCODE_AREA_SQL = _with(_POSTCODES) + "SELECT postcode, lgacode, donor_postcode FROM filled"
+IMPUTE_AREA_INCOME_SQL = _with(_POSTCODES) + "SELECT * FROM area_income"
+POSTCODES_WITHOUT_INCOME_SQL = _with(_POSTCODES) + """
+SELECT postcode, lgacode FROM filled WHERE lgacode IS NULL OR lgacode NOT IN (SELECT lga FROM income)
+"""
+POSTCODE_INFO_SQL = _with(_POSTCODES) + "SELECT * FROM postcode_info"
+STATE_RATES_SQL = """
+WITH r AS (SELECT s.sheet, coalesce(c.state_code, s.state_name) AS state, s.value
+           FROM fraud_survey s LEFT JOIN state_codes c ON s.state_name = c.state_name)
+SELECT state, max(value) FILTER (WHERE sheet = '4a') AS victimisation_rate,
+       max(value) FILTER (WHERE sheet = '4b') AS rse_percent
+FROM r GROUP BY state
+HAVING count(*) FILTER (WHERE sheet = '4a') > 0 AND count(*) FILTER (WHERE sheet = '4b') > 0
+"""
+INCOME_RATIOS_SQL = _with(BASE_CTES, _CONSUMERS, _POSTCODES) + """, home AS (
+  SELECT consumer_id, postcode, state FROM consumers
+  WHERE postcode IS NOT NULL AND consumer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY consumer_id ORDER BY postcode, state NULLS LAST) = 1),
+spend AS (
+  SELECT consumer_id, max(dollar_value) AS max_value,
+    sum(CAST(CAST(dollar_value AS DECIMAL(18,2)) * 100 AS HUGEINT)) / 100.0 AS total_value
+  FROM enriched GROUP BY consumer_id)
+SELECT s.consumer_id, h.postcode, h.state,
+  s.max_value / nullif(p.mean_income * 1.5, 0) AS max_over_mean,
+  s.max_value / nullif(p.median_income * 1.5, 0) AS max_over_median,
+  s.total_value / nullif(p.mean_income * 1.5, 0) AS total_over_mean,
+  s.total_value / nullif(p.median_income * 1.5, 0) AS total_over_median
+FROM spend s JOIN home h ON s.consumer_id = h.consumer_id
+JOIN postcode_info p ON h.postcode = p.postcode
+"""

@@ -92,11 +92,20 @@ def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9):
     want = rel_sql.fetchall()
     assert sql_cols == cols, (sql_cols, cols)
     assert len(got) == len(want), (len(got), len(want))
-    got_s = sorted((tuple(_norm(x) for x in r) for r in got), key=_key)
-    want_s = sorted((tuple(_norm(x) for x in r) for r in want), key=_key)
+    def order(r):
+        return _key(tuple(_norm(x) for x in r))
+
+    got_s = sorted(got, key=order)
+    want_s = sorted(want, key=order)
     for g, w in zip(got_s, want_s):
         for a, b in zip(g, w):
+            if hasattr(b, "tolist"):
+                b = b.tolist()
             if isinstance(a, float) and isinstance(b, float):
+                if math.isnan(a) and math.isnan(b):
+                    continue
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, w)
+            elif isinstance(a, list) or isinstance(b, (list, tuple)):
+                assert list(a) == list(b), (g, w)
             else:
                 assert a == b, (g, w)

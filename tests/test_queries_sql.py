@@ -35,6 +35,28 @@ CASES = [
     (Q.top_growth_merchants, S.TOP_GROWTH_SQL),
     (Q.top_volatile_merchants, S.TOP_VOLATILE_SQL),
     (Q.rank_merchants_lazy, S.RANKING_SQL),
+    (Q.segment_value_summary, S.SEGMENT_VALUE_SQL),
+    (Q.row_audit, S.ROW_AUDIT_SQL),
+    (Q.missing_value_report, S.MISSING_VALUES_SQL),
+    (Q.describe_columns, S.DESCRIBE_SQL),
+    (Q.label_coverage, S.LABEL_COVERAGE_SQL),
+    (Q.label_stats, S.LABEL_STATS_SQL),
+    (Q.consumer_state_counts, S.STATE_COUNTS_SQL),
+    (Q.amount_histogram, S.HISTOGRAM_SQL),
+    (Q.order_calendar_features, S.CALENDAR_SQL),
+    (Q.order_amount_zscore, S.AMOUNT_ZSCORE_SQL),
+    (Q.merchant_volume_zscore, S.VOLUME_ZSCORE_SQL),
+    (Q.seasonal_fraud_profile, S.SEASONAL_SQL),
+    (Q.consumer_spend_profile, S.SPEND_PROFILE_SQL),
+    (Q.consumer_trailing_week_orders, S.TRAILING_WEEK_SQL),
+    (Q.consumer_risk_rank, S.RISK_RANK_SQL),
+    (Q.regional_risk, S.REGIONAL_RISK_SQL),
+    (Q.fill_postcode_area, S.FILL_POSTCODE_AREA_SQL),
+    (Q.impute_area_income, S.IMPUTE_AREA_INCOME_SQL),
+    (Q.postcodes_without_income, S.POSTCODES_WITHOUT_INCOME_SQL),
+    (Q.build_postcode_info, S.POSTCODE_INFO_SQL),
+    (Q.build_state_fraud_rates, S.STATE_RATES_SQL),
+    (Q.consumer_income_ratios, S.INCOME_RATIOS_SQL),
 ]
 
 
