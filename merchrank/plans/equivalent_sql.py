@@ -503,3 +503,71 @@ SELECT s.consumer_id, h.postcode, h.state,
 FROM spend s JOIN home h ON s.consumer_id = h.consumer_id
 JOIN postcode_info p ON h.postcode = p.postcode
 """
+
+# Features ---------------------------------------------------------------------
+
+_PROFIT_BY_LEVEL = """
+level_values AS (
+  SELECT m.revenue_level, p.total_commission AS v
+  FROM profit p JOIN merchants m ON p.merchant_abn = m.merchant_abn
+),
+level_q AS (
+  SELECT revenue_level, count(v) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.75) AS q3
+  FROM level_values GROUP BY revenue_level
+)"""
+COMMISSION_BOX_SQL = _with(BASE_CTES, _PROFIT, _PROFIT_BY_LEVEL) + """
+SELECT q.revenue_level, q.n, q.q1, q.median, q.q3,
+  min(v.v) FILTER (WHERE v.v >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+  max(v.v) FILTER (WHERE v.v <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+  count(*) FILTER (WHERE v.v < q.q1 - 1.5 * (q.q3 - q.q1) OR v.v > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM level_q q JOIN level_values v ON q.revenue_level = v.revenue_level
+GROUP BY q.revenue_level, q.n, q.q1, q.median, q.q3
+"""
+MERCHANT_ORDER_FEATURES_SQL = _BASE + """, vol AS (
+  SELECT merchant_abn, period, monthly_order_volume,
+    CASE WHEN s IS NULL OR s = 0 THEN 0.0 ELSE (monthly_order_volume - m) / s END AS std_diff_order_volume
+  FROM (SELECT *, avg(monthly_order_volume) OVER w AS m, stddev_samp(monthly_order_volume) OVER w AS s
+        FROM (SELECT merchant_abn, strftime(order_datetime, '%Y-%m') AS period,
+                     count(*) AS monthly_order_volume FROM enriched GROUP BY ALL)
+        WINDOW w AS (PARTITION BY merchant_abn))),
+amt AS (
+  SELECT *, avg(dollar_value) OVER w AS am, stddev_samp(dollar_value) OVER w AS asd
+  FROM enriched WINDOW w AS (PARTITION BY merchant_abn))
+SELECT a.order_id, a.merchant_abn, a.merchant_fp, a.revenue_level, a.take_rate,
+  CAST(year(a.order_datetime) AS INTEGER) AS year, CAST(month(a.order_datetime) AS INTEGER) AS month,
+  CAST(dayofweek(a.order_datetime) + 1 AS INTEGER) AS weekday,
+  CASE WHEN dayofweek(a.order_datetime) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+  a.dollar_value,
+  CASE WHEN a.asd IS NULL OR a.asd = 0 THEN 0.0 ELSE (a.dollar_value - a.am) / a.asd END AS std_diff_dollar_value,
+  v.monthly_order_volume, v.std_diff_order_volume
+FROM amt a JOIN vol v ON a.merchant_abn = v.merchant_abn
+  AND strftime(a.order_datetime, '%Y-%m') = v.period
+"""
+ORDER_LEVEL_FEATURES_SQL = (INCOME_RATIOS_SQL[:INCOME_RATIOS_SQL.rindex("SELECT s.consumer_id")]
+                            .rstrip() + """,
+ratios AS (
+  SELECT s.consumer_id, h.postcode, s.max_value,
+    s.max_value / nullif(p.mean_income * 1.5, 0) AS max_over_mean,
+    s.max_value / nullif(p.median_income * 1.5, 0) AS max_over_median
+  FROM spend s JOIN home h ON s.consumer_id = h.consumer_id
+  JOIN postcode_info p ON h.postcode = p.postcode),
+pc_mean AS (
+  SELECT c.postcode, avg(l.fraud_probability) AS postcode_mean
+  FROM clabels l JOIN consumers c ON l.consumer_id = c.consumer_id
+  WHERE c.postcode IS NOT NULL GROUP BY c.postcode),
+sd AS (SELECT consumer_id, stddev_samp(dollar_value) AS stddev_value FROM enriched GROUP BY 1),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY consumer_id ORDER BY order_datetime
+                           RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW) AS orders_last_7_days
+  FROM enriched)
+SELECT e.order_id, e.consumer_fp, e.dollar_value, r.max_value, sd.stddev_value, pm.postcode_mean,
+  r.max_over_mean, r.max_over_median, e.orders_last_7_days,
+  CAST(month(e.order_datetime) AS INTEGER) AS month,
+  CAST(dayofweek(e.order_datetime) + 1 AS INTEGER) AS weekday,
+  CASE WHEN dayofweek(e.order_datetime) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
+FROM counted e JOIN ratios r ON e.consumer_id = r.consumer_id
+JOIN sd ON e.consumer_id = sd.consumer_id
+LEFT JOIN pc_mean pm ON r.postcode = pm.postcode
+WHERE e.order_datetime >= DATE '2021-03-07'
+""")

@@ -57,6 +57,9 @@ CASES = [
     (Q.build_postcode_info, S.POSTCODE_INFO_SQL),
     (Q.build_state_fraud_rates, S.STATE_RATES_SQL),
     (Q.consumer_income_ratios, S.INCOME_RATIOS_SQL),
+    (Q.commission_box_stats, S.COMMISSION_BOX_SQL),
+    (Q.merchant_order_features, S.MERCHANT_ORDER_FEATURES_SQL),
+    (Q.order_level_features, S.ORDER_LEVEL_FEATURES_SQL),
 ]
 
 
