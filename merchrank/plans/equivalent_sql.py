@@ -571,3 +571,55 @@ JOIN sd ON e.consumer_id = sd.consumer_id
 LEFT JOIN pc_mean pm ON r.postcode = pm.postcode
 WHERE e.order_datetime >= DATE '2021-03-07'
 """)
+
+_SCALED = ["mean_value", "max_value", "stddev_value", "postcode_mean", "victimisation_rate",
+           "max_over_mean", "max_over_median", "total_over_mean", "total_over_median"]
+CONSUMER_FEATURES_SQL = (INCOME_RATIOS_SQL[:INCOME_RATIOS_SQL.rindex("SELECT s.consumer_id")]
+                         .rstrip() + """,
+ratios AS (
+  SELECT s.consumer_id, h.postcode, h.state,
+    s.max_value / nullif(p.mean_income * 1.5, 0) AS max_over_mean,
+    s.max_value / nullif(p.median_income * 1.5, 0) AS max_over_median,
+    s.total_value / nullif(p.mean_income * 1.5, 0) AS total_over_mean,
+    s.total_value / nullif(p.median_income * 1.5, 0) AS total_over_median
+  FROM spend s JOIN home h ON s.consumer_id = h.consumer_id
+  JOIN postcode_info p ON h.postcode = p.postcode),
+rates AS (""" + STATE_RATES_SQL + """),
+lab AS (SELECT consumer_id, avg(fraud_probability) AS label, count(*) AS label_count
+        FROM clabels GROUP BY consumer_id),
+prof AS (SELECT consumer_id, avg(dollar_value) AS mean_value, max(dollar_value) AS max_value,
+                stddev_samp(dollar_value) AS stddev_value FROM enriched GROUP BY consumer_id),
+pc_mean AS (
+  SELECT c.postcode, avg(l.fraud_probability) AS postcode_mean
+  FROM clabels l JOIN consumers c ON l.consumer_id = c.consumer_id
+  WHERE c.postcode IS NOT NULL GROUP BY c.postcode),
+feature_rows AS (
+  SELECT l.consumer_id, l.label, l.label_count, p.mean_value, p.max_value, p.stddev_value,
+    pm.postcode_mean, rt.victimisation_rate, r.max_over_mean, r.max_over_median,
+    r.total_over_mean, r.total_over_median
+  FROM lab l JOIN ratios r ON l.consumer_id = r.consumer_id
+  JOIN rates rt ON r.state = rt.state
+  JOIN prof p ON l.consumer_id = p.consumer_id
+  LEFT JOIN pc_mean pm ON r.postcode = pm.postcode),
+sds AS (SELECT """ + ", ".join(f"stddev_samp({c}) AS s_{c}" for c in _SCALED) + """ FROM feature_rows)
+SELECT consumer_id, label, label_count, """ + ", ".join(
+    f"CASE WHEN {c} / nullif(s_{c}, 0) > 0 THEN ln({c} / nullif(s_{c}, 0)) END AS {c}"
+    for c in _SCALED) + """
+FROM feature_rows CROSS JOIN sds
+""")
+
+_CORR_COLS = ["label", "label_count"] + _SCALED
+
+
+def _corr_select(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    n = f"count(*) FILTER (WHERE {both})"
+    corr = (f"covar_samp({a}, {b}) FILTER (WHERE {both}) / nullif(stddev_samp({a}) FILTER "
+            f"(WHERE {both}) * stddev_samp({b}) FILTER (WHERE {both}), 0)")
+    return (f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN {n} >= 2 THEN {corr} END "
+            f"AS correlation, {n} AS n FROM cf")
+
+
+FEATURE_CORRELATION_SQL = (CONSUMER_FEATURES_SQL.rstrip().replace(
+    "\nSELECT consumer_id, label, label_count, ", ",\ncf AS (SELECT consumer_id, label, label_count, ", 1)
+    + ")\n" + "\nUNION ALL\n".join(_corr_select(a, b) for a in _CORR_COLS for b in _CORR_COLS) + "\n")

@@ -60,6 +60,8 @@ CASES = [
     (Q.commission_box_stats, S.COMMISSION_BOX_SQL),
     (Q.merchant_order_features, S.MERCHANT_ORDER_FEATURES_SQL),
     (Q.order_level_features, S.ORDER_LEVEL_FEATURES_SQL),
+    (Q.consumer_level_features, S.CONSUMER_FEATURES_SQL),
+    (Q.feature_correlation, S.FEATURE_CORRELATION_SQL),
 ]
 
 
