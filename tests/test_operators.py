@@ -248,3 +248,17 @@ def test_income_cleaning(spark):
     assert set(out) == {123, 124}
     assert (out[123].median_age, out[123].median_income, out[123].mean_income) == (42, 58591, 75878)
     assert (out[124].median_age, out[124].median_income) == (38, 61250)
+
+
+def test_approx_quartiles_rank_bounds(spark):
+    import random
+    rnd = random.Random(3)
+    rows = [(1, float(rnd.randint(1, 500))) for _ in range(2000)] + [(2, 5.0), (3, None)]
+    df = spark.createDataFrame(rows, "m long, v double")
+    out = {r.m: r for r in profiling.approx_quartiles(df, "m", "v").collect()}
+    assert set(out) == {1, 2} and out[1].n == 2000 and out[2].q50 == 5.0
+    vals = sorted(v for m, v in rows if m == 1)
+    n = len(vals)
+    for p, q in ((25, out[1].q25), (50, out[1].q50), (75, out[1].q75)):
+        ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+        assert ranks and min(abs(r - p / 100 * n) for r in ranks) <= 0.01 * n + 1
