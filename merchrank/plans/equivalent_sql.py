@@ -623,3 +623,19 @@ def _corr_select(a: str, b: str) -> str:
 FEATURE_CORRELATION_SQL = (CONSUMER_FEATURES_SQL.rstrip().replace(
     "\nSELECT consumer_id, label, label_count, ", ",\ncf AS (SELECT consumer_id, label, label_count, ", 1)
     + ")\n" + "\nUNION ALL\n".join(_corr_select(a, b) for a in _CORR_COLS for b in _CORR_COLS) + "\n")
+
+INCOME_RATIO_BINS_SQL = (INCOME_RATIOS_SQL.rstrip().replace(
+    "\nSELECT s.consumer_id, h.postcode, h.state,", ",\nir AS (SELECT s.consumer_id, h.postcode, h.state,", 1)
+    + """),
+xy AS (SELECT ir.max_over_mean AS x, l.m AS y FROM ir
+       JOIN (SELECT consumer_id, avg(fraud_probability) AS m FROM clabels GROUP BY 1) l
+         ON ir.consumer_id = l.consumer_id
+       WHERE l.m IS NOT NULL AND ir.max_over_mean IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) - min(x) AS span FROM xy),
+binned AS (SELECT CASE WHEN span = 0 THEN 1
+                       ELSE least(CAST(floor(20.0 * (x - lo) / span) AS INTEGER) + 1, 20) END AS bin,
+                  y, lo, span FROM xy CROSS JOIN b)
+SELECT bin, lo + (bin - 1) * span / 20.0 AS lower, lo + (bin - 1) * span / 20.0 + span / 20.0 AS upper,
+       count(*) AS consumers, avg(y) AS mean_label
+FROM binned GROUP BY bin, lo, span
+""")

@@ -62,6 +62,7 @@ CASES = [
     (Q.order_level_features, S.ORDER_LEVEL_FEATURES_SQL),
     (Q.consumer_level_features, S.CONSUMER_FEATURES_SQL),
     (Q.feature_correlation, S.FEATURE_CORRELATION_SQL),
+    (Q.income_ratio_vs_label, S.INCOME_RATIO_BINS_SQL),
 ]
 
 
