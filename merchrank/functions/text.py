@@ -3,11 +3,7 @@ records, category tokens and recoding through literal maps."""
 
 from __future__ import annotations
 
-import glob
-import os
-import zipfile
-from functools import lru_cache
-
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,8 +41,10 @@ def pipe_field(record: str | Column, index: int) -> Column:
 
 
 def lpad_code(c: str | Column, width: int = 4) -> Column:
-    """An integer code as a zero-padded string ('800' gives '0800')."""
-    return F.lpad(col_of(c).cast("string"), width, "0")
+    """An integer code as a zero-padded string ('800' gives '0800'); codes
+    longer than ``width`` stay whole."""
+    code = col_of(c).cast("string")
+    return F.lpad(code, F.greatest(F.length(code), F.lit(width)), F.lit("0"))
 
 
 def recode(c: str | Column, mapping: Column) -> Column:
@@ -55,26 +53,9 @@ def recode(c: str | Column, mapping: Column) -> Column:
     return F.coalesce(F.try_element_at(mapping, x), x)
 
 
-@lru_cache(maxsize=1)
-def english_stop_words() -> tuple[str, ...]:
-    """Spark ML's default English stop-word list.
-
-    Read from the MLlib jar shipped with PySpark, so the list is available
-    without a running JVM (for instance to write it into test SQL).  When the
-    jar is not beside the package, the active session's
-    ``StopWordsRemover.loadDefaultStopWords`` supplies it.
-    """
-    import pyspark
-    jars = os.path.join(os.path.dirname(pyspark.__file__), "jars")
-    for jar in sorted(glob.glob(os.path.join(jars, "spark-mllib_*.jar"))):
-        with zipfile.ZipFile(jar) as z:
-            try:
-                text = z.read("org/apache/spark/ml/feature/stopwords/english.txt")
-            except KeyError:
-                continue
-            return tuple(w for w in text.decode("utf-8").split() if w)
-    from pyspark.ml.feature import StopWordsRemover
-    return tuple(StopWordsRemover.loadDefaultStopWords("english"))
+def english_stop_words() -> list[str]:
+    """Spark ML's default English stop-word list; needs a running session."""
+    return list(StopWordsRemover.loadDefaultStopWords("english"))
 
 
 def category_tokens(category: str | Column) -> Column:
@@ -82,6 +63,6 @@ def category_tokens(category: str | Column) -> Column:
     a letter, digit or underscore, empty pieces and English stop words
     removed; order and repeats are kept ('music and other music' gives
     [music, music])."""
-    words = list(english_stop_words())
+    words = english_stop_words()
     pieces = F.split(F.lower(col_of(category)), r"\W+")
     return F.filter(pieces, lambda w: (w != "") & ~w.isin(words))

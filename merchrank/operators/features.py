@@ -82,7 +82,8 @@ def consumer_risk_rank(labels: DataFrame) -> DataFrame:
              .agg(F.avg("fraud_probability").alias("mean_probability"))
              .where(F.col("mean_probability").isNotNull()))
     return numbered(means, [F.col("mean_probability").desc()], "risk_rank",
-                    method="rank").select("consumer_id", "mean_probability", "risk_rank")
+                    method="rank").select("consumer_id", "mean_probability",
+                                          F.col("risk_rank").cast("int").alias("risk_rank"))
 
 
 def trailing_order_counts(orders: DataFrame, key: str = "consumer_id",

@@ -6,6 +6,10 @@ task.  Here a global order is built as Spark's own sort does it: rows are
 range-partitioned on the ordering keys, numbered inside their partition, and
 shifted by the row counts of the partitions before them.  Those counts form
 a table with one row per partition and group, so it stays tiny.
+
+Range bounds come from a sample that Spark draws anew for each use of a plan.
+The partitioned rows are therefore stored once, with their partition number,
+and both the local numbers and the counts are taken from that copy.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchrank.session import stored
+
 _PID = "__pid"
 _LOCAL = "__local"
 _COUNT = "__count"
@@ -32,11 +38,13 @@ def numbered(df: DataFrame, order: list[str | Column], out: str,
     With ``total`` set, also add the group's row count under that name.
     For ``rank`` the ordering keys alone decide ties, and rows with equal
     keys always share a range partition, so ties never straddle partitions.
+    The rows are stored in the shared checkpoint folder when this is called.
+    ``out`` is BIGINT.
     """
     by = list(by or [])
     order_cols = _cols(order)
-    ranged = (df.repartitionByRange(*_cols(by), *order_cols)
-              .withColumn(_PID, F.spark_partition_id()))
+    ranged = stored(df.repartitionByRange(*_cols(by), *order_cols)
+                    .withColumn(_PID, F.spark_partition_id()), "numbered")
     local_window = Window.partitionBy(_PID, *by).orderBy(*order_cols)
     local_fn = F.rank() if method == "rank" else F.row_number()
     ranged = ranged.withColumn(_LOCAL, local_fn.over(local_window))
@@ -50,9 +58,15 @@ def numbered(df: DataFrame, order: list[str | Column], out: str,
         offsets = offsets.withColumn(
             total, F.sum(_COUNT).over(Window.partitionBy(*by)))
         keep.append(total)
-    joined = ranged.join(offsets.select(*keep), [_PID, *by], "inner")
-    return (joined.withColumn(out, (F.col("__offset") + F.col(_LOCAL)).cast("int"))
-            .drop(_PID, _LOCAL, "__offset"))
+    offsets = offsets.select(*[F.col(c).alias(f"__o_{c}") for c in keep])
+    same = F.lit(True)
+    for c in [_PID, *by]:
+        same = same & F.col(c).eqNullSafe(F.col(f"__o_{c}"))
+    joined = ranged.join(offsets, same, "inner")
+    if total:
+        joined = joined.withColumn(total, F.col(f"__o_{total}"))
+    return (joined.withColumn(out, F.col("__o___offset") + F.col(_LOCAL))
+            .drop(_PID, _LOCAL, *[f"__o_{c}" for c in keep]))
 
 
 def top_k(df: DataFrame, order: list[str | Column], k: int,

@@ -89,7 +89,7 @@ def rank_within_segments(values: DataFrame, kept: DataFrame,
     ranked = numbered(rows, [F.col("risk_adjusted_epv").desc(), "merchant_abn"],
                       "segment_rank", by=["segments"])
     return ranked.select("merchant_abn", "name", "segments", "risk_adjusted_epv",
-                         "segment_rank")
+                         F.col("segment_rank").cast("int").alias("segment_rank"))
 
 
 def select_portfolio(ranking: DataFrame, per_segment: int = 20) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOT: str | None = None
 
@@ -44,9 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stage outputs and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session (the cluster's shared
-    folder).  Only when it is unset, as in a local session, a folder under the
+    folder).  Only when it is unset in a local session, a folder under the
     system temporary directory is chosen once per process and registered as
-    the checkpoint directory.
+    the checkpoint directory.  On a cluster, executors could not share such a
+    folder, so there an unset folder is an error.
     """
     global _LOCAL_ROOT
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -57,6 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver "
+                         "and all executors share")
     if _LOCAL_ROOT is None:
         import tempfile
         _LOCAL_ROOT = tempfile.mkdtemp(prefix="merchrank-")
@@ -67,3 +71,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a new table under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but keeps the rows in columns and
+    gives the planner their measured size.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
