@@ -166,12 +166,12 @@ def redact(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO,
         "spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step,
         lambda done: F.concat(F.array_join(done["parts"], ""),
                               F.substring(text, done["at"] + 1, F.length(text))))
-    clean = found.where(F.size("spans") > 0).withColumn("masked", masked)
-    row = F.col("row").withField("text", F.col("masked"))
+    some = F.size("spans") > 0
+    row = F.col("row").withField("text", F.when(some, masked).otherwise(text))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("masked").cast(docs.schema["n_chars"].dataType))
-    return clean.select(row.alias("row")).union(
-        found.where(F.size("spans") == 0).select("row")).select("row.*")
+        n = F.length(row["text"]).cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(some, n).otherwise(F.col("row.n_chars")))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
