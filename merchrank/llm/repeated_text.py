@@ -35,17 +35,25 @@ ALONE, SEVERAL, MIXED, REPEATED = range(4)
 _PLACE = np.uint64((1 << 31) - 1)
 _RUN = {"key": np.int64, "own": np.int64, "doc": np.int64, "tie": np.int32, "at": np.int32,
         "n": np.int32, "kind": np.int8}
-_RUN_SQL = "key long, own long, doc long, tie int, at int, n int, kind byte"
 Rows = dict[str, np.ndarray]
 
+# Rows are shuffled with at, n and kind in one number: a run has fewer than 128
+# strings.  Long stretches of zero bytes between columns would cost space.
+_SENT = {"own": np.int64, "key": np.int64, "doc": np.int64, "spot": np.int64, "tie": np.int32}
+_SENT_SQL = "own long, key long, doc long, spot long, tie int"
+
 
 def _batch(rows: Rows) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(rows[c].astype(t, copy=False)) for c, t in _RUN.items()],
-                                      names=list(_RUN))
+    spot = (rows["at"].astype(np.int64) << 9) | (rows["n"].astype(np.int64) << 2) | rows["kind"]
+    rows = rows | {"spot": spot}
+    return pa.RecordBatch.from_arrays([pa.array(rows[c].astype(t, copy=False)) for c, t in _SENT.items()],
+                                      names=list(_SENT))
 
 
 def _columns(batches: list[pa.RecordBatch]) -> Rows:
-    return {c: np.concatenate([b.column(c).to_numpy() for b in batches]) for c in _RUN}
+    rows = {c: np.concatenate([b.column(c).to_numpy() for b in batches]) for c in _SENT}
+    spot = rows.pop("spot")
+    return rows | {"at": spot >> 9, "n": (spot >> 2) & 127, "kind": (spot & 3).astype(np.int8)}
 
 
 def _smallest_part(sums: Prefixes, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +101,7 @@ def string_runs(texts: pa.Array, doc: np.ndarray, tie: np.ndarray, runs: list) -
     at = np.repeat(at - (np.cumsum(n) - n), n) + np.arange(n.sum())
     start = offsets[text] + at
     key = Prefixes(data).hashes(start, start + SPAN).view(np.int64)
-    return {"key": key, "own": key, "doc": doc[text], "tie": tie[text], "at": at,
+    return {"key": key, "own": np.zeros(len(at)), "doc": doc[text], "tie": tie[text], "at": at,
             "n": np.ones(len(at)), "kind": np.full(len(at), ALONE)}
 
 
@@ -158,8 +166,12 @@ def _compared(texts: DataFrame, runs_of: Callable[..., Rows]) -> DataFrame:
             yield _batch(sift(_columns(batches), last=True))
 
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (texts.mapInArrow(local, _RUN_SQL).repartition(partitions, "key")
-            .mapInArrow(over_all, _RUN_SQL).select("doc", "tie", "at", "n", "kind"))
+    spot = F.col("spot")
+    return (texts.mapInArrow(local, _SENT_SQL).repartition(partitions, "key")
+            .mapInArrow(over_all, _SENT_SQL).select(
+                "doc", "tie", F.shiftright(spot, 9).cast("int").alias("at"),
+                F.shiftright(spot, 2).bitwiseAND(127).cast("int").alias("n"),
+                spot.bitwiseAND(3).alias("kind")))
 
 
 def _by_text(runs: DataFrame) -> DataFrame:
