@@ -2,13 +2,13 @@
 
 Two such documents share so many shingles that they must meet in the first few
 of any common order.  Each document therefore sends only a prefix of its
-shingles.  A prefix of the least length promises one shared shingle, which many
-strangers have too; each one added promises one more.  Strangers that meet by
-chance grow with a document's size, so its prefix is lengthened in proportion,
-and documents without the promised number of shared shingles drop out.
+shingles at first.  A prefix of the least length promises one shared shingle,
+which many strangers have too; each one added promises one more.
 
-The rest falls apart into neighbourhoods, small sets of documents that may be
-alike, in which the shingle sets themselves are compared.
+Candidates are costly where passages are common.  So documents that keep the
+promise of a short prefix get the longest one, all their shingles, and have to
+share 80 percent of them.  The few that do fall apart into neighbourhoods, small
+sets of documents that may be alike, in which the sets themselves are compared.
 """
 
 from __future__ import annotations
@@ -28,10 +28,11 @@ from merchrank.sources.tables import table_path
 
 SHINGLE = 5
 ALIKE = 80             # percent of the union that the intersection must reach
-LENGTHEN = 10          # one more promised shingle for this many of a document's
+LENGTHEN = 10          # short prefix: one more promised shingle for this many
 BLOCK = 512            # documents compared with each other in one task, times two
 SEND_IDS = 1_000_000   # ids sent to all executors at most
-_SETS = "doc_id long, n_shingles long, h1 long, h2 long, promised int, prefix array<long>"
+_SETS = ("doc_id long, n_shingles long, h1 long, h2 long, promised int, met int, "
+         "prefix array<long>, marks array<long>")
 
 
 def _share(n: int) -> int:
@@ -39,49 +40,87 @@ def _share(n: int) -> int:
     return -(-n * ALIKE // 100)
 
 
+def _lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+    """Values grouped by their row, which ascends, as an Arrow list per row."""
+    ends = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(values.view(np.int64)))
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """Size, two hashes and prefix of every document's shingle set.
+    """Size, two hashes and a short prefix of every document's shingle set.
 
     ``promised`` is how many shingles of the prefix any alike document has in
-    its own.  Where a batch holds equal sets, only the first has a prefix.
+    its own.  Shingles that several documents of a batch have are counted in
+    ``met`` at once, and ``marks`` shows them to other batches just once.  Of
+    equal sets in a batch, only the first has a prefix.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for texts in pieces(batch.column(1)):
-                seen, rows = set(), []
-                for s in word_shingles(texts, SHINGLE):
-                    n, own = len(s), (int(s.sum()), int(mixed(s).sum()))
-                    prefix = None
-                    if n and own not in seen:
-                        seen.add(own)
-                        prefix = s[:n - _share(n) + 1 + n // LENGTHEN].view(np.int64)
-                    rows.append((n, *np.array(own, np.uint64).view(np.int64).tolist(),
-                                 1 + _share(n) // LENGTHEN, prefix))
-                n, h1, h2, promised, prefix = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(rows)), pa.array(n, pa.int64()),
-                     pa.array(h1, pa.int64()), pa.array(h2, pa.int64()),
-                     pa.array(promised, pa.int32()), pa.array(prefix, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "h1", "h2", "promised", "prefix"])
-                at += len(rows)
+            seen, sizes, hashes, prefixes = set(), [], [], []
+            for s in (s for texts in pieces(batch.column(1)) for s in word_shingles(texts, SHINGLE)):
+                n, own = len(s), (s.sum(), mixed(s).sum())
+                sizes.append(n)
+                hashes.append(own)
+                new = n > 0 and own not in seen
+                seen.add(own)
+                prefixes.append(s[:n - _share(n) + 1 + n // LENGTHEN if new else 0].copy())
+            if not sizes:
+                continue
+            row = np.repeat(np.arange(len(sizes)), [len(p) for p in prefixes])
+            tokens = np.concatenate(prefixes)
+            _, first, token, count = np.unique(
+                tokens, return_index=True, return_inverse=True, return_counts=True)
+            several = count[token] > 1
+            marks = np.sort(first[count > 1])
+            h1, h2 = np.array(hashes, np.uint64).view(np.int64).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(h1), pa.array(h2),
+                 pa.array([1 + _share(n) // LENGTHEN for n in sizes], pa.int32()),
+                 pa.array(np.bincount(row[several], minlength=len(sizes)).astype(np.int32)),
+                 _lists(tokens[~several], row[~several], len(sizes)),
+                 _lists(tokens[marks], row[marks], len(sizes))],
+                names=["doc_id", "n_shingles", "h1", "h2", "promised", "met", "prefix", "marks"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sets, _SETS)
 
 
-def neighbourhoods(sets: DataFrame) -> DataFrame:
-    """(doc_id, place) such that alike documents with a prefix share a place."""
-    tokens = sets.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", "promised", F.explode("prefix").alias("token"))
+def candidates(sets: DataFrame) -> DataFrame:
+    """(doc_id) of documents whose prefix shares as many shingles with others as
+    an alike document would promise."""
+    sets = sets.where(F.col("doc_id").isNotNull())
+    tokens = sets.select("doc_id", F.explode("prefix").alias("token")).union(
+        sets.select(F.lit(None).cast("long"), F.explode("marks")))
+    shared = (tokens.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token")))
+              .where((F.col("n") > 1) & F.col("doc_id").isNotNull())
+              .groupBy("doc_id").agg(F.count(F.lit(1)).alias("more")))
+    kept = F.col("met") + F.coalesce("more", F.lit(0)) >= F.col("promised")
+    return sets.join(shared, "doc_id", "left").where(kept).select("doc_id").distinct()
+
+
+def neighbourhoods(docs: DataFrame) -> DataFrame:
+    """(doc_id, place) such that alike documents of docs share a place; those
+    that can't be alike to any other are left out."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for texts in pieces(batch.column(1)) for s in word_shingles(texts, SHINGLE)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([_share(len(s)) for s in sets], pa.int32()),
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "least", "tokens"])
+
+    tokens = docs.select("doc_id", "text").mapInArrow(
+        shingles, "doc_id long, least int, tokens array<long>").select(
+            "doc_id", "least", F.explode("tokens").alias("token"))
     shared = (tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
               .where(F.col("n") > 1))
-    # Of c shared shingles, the rarest c - promised + 1 are a prefix in turn.
+    # Of c shared shingles, the rarest c - least + 1 are a prefix in turn.
     rare = Window.partitionBy("doc_id").orderBy("n", "token")
     placed = (tokens.join(shared, "token")
               .withColumn("at", F.row_number().over(rare))
               .withColumn("c", F.count(F.lit(1)).over(Window.partitionBy("doc_id")))
-              .where(F.col("at") <= F.col("c") - F.col("promised") + 1))
+              .where(F.col("at") <= F.col("c") - F.col("least") + 1))
     meets = stored(placed.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(),
                    "meets")
     members = meets.select(F.col("a").alias("doc_id")).distinct()
@@ -89,6 +128,11 @@ def neighbourhoods(sets: DataFrame) -> DataFrame:
         F.col("node").alias("doc_id"), F.col("component").alias("place")), "doc_id")
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """Ids that all executors get if they are few; else joins move both sides."""
+    return F.broadcast(ids) if ids.count() <= SEND_IDS else ids
+
+
 def _alike(sets: list[np.ndarray]) -> np.ndarray:
     """Matrix of which sets are alike."""
     sizes = np.array([len(s) for s in sets])
@@ -128,19 +172,19 @@ def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     copies = named.join(equal.where(F.col("n") > 1), ["h1", "h2"]).select(
         F.col("doc_id").alias("a"), "b")
 
-    places = stored(neighbourhoods(sets), "places")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    some = _sent(stored(candidates(sets), "candidates"))
+    places = stored(neighbourhoods(texts.join(some, "doc_id", "left_semi")), "places")
     # A large neighbourhood is cut into blocks, and each two blocks meet in a task.
     sizes = places.groupBy("place").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     placed = places.join(sizes, "place").select("doc_id", "place", blocks.alias("blocks"), F.pmod(
         F.xxhash64("doc_id"), blocks).cast("int").alias("block"))
-    if placed.count() <= SEND_IDS:
-        placed = F.broadcast(placed)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(placed, "doc_id").select(
+    placed = texts.join(_sent(placed), "doc_id").select(
         "doc_id", "text", "place", F.explode(F.transform(
             F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
                 F.least("block", other).alias("x"), F.greatest("block", other).alias("y")))).alias("m"))
-    near = texts.groupBy("place", "m.x", "m.y").applyInPandas(
+    near = placed.groupBy("place", "m.x", "m.y").applyInPandas(
         lambda group: _links(group), "a long, b long")
     return copies.union(near)
 
@@ -163,10 +207,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each class of near copies: that of the smallest doc_id.
     Rows without a doc_id stay."""
     gone = classes(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    gone = stored(gone, "copies")
-    if gone.count() <= SEND_IDS:
-        gone = F.broadcast(gone)
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(_sent(stored(gone, "copies")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:
