@@ -23,7 +23,8 @@ SAMPLE_ROWS = 20_000    # labelled documents to learn from, lowest hash first
 KNOWN_WORDS = 50_000    # most frequent words kept over all languages
 LONGEST = 5             # letters in the longest sequence, word ends included
 MIN_SCORE = 0.5         # what keep_identified() asks for
-REMEMBERED = 300_000    # words whose scores a task keeps
+REMEMBERED = 500_000    # words whose scores a task keeps
+HELD = 200_000          # words scored at once
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
@@ -65,56 +66,85 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
 
 
 class Model:
-    """Log frequencies of words and letter sequences, a row per language."""
+    """Log frequencies of words and letter sequences, a column per language.
+
+    ``tables[0]`` gives a word's row in ``logs[0]``, ``tables[n]`` that of a
+    sequence of n letters in ``logs[n]``.
+    """
 
     def __init__(self, counts: list[tuple[str, str, int]]):
         self.langs = sorted({lang for lang, _, _ in counts})
         column = {lang: i for i, lang in enumerate(self.langs)}
-        tables: list[dict[str, np.ndarray]] = [
-            defaultdict(lambda: np.zeros(len(self.langs))) for _ in range(LONGEST + 1)]
+        sums = [defaultdict(lambda: np.zeros(len(self.langs))) for _ in range(LONGEST + 1)]
         for lang, word, n in counts:
-            tables[0][word][column[lang]] += n
+            sums[0][word][column[lang]] += n
             for k in range(1, LONGEST + 1):
                 for piece in _pieces(word, k):
-                    tables[k][piece][column[lang]] += n
-        self.tables = [self._logs(t) for t in tables]
-
-    @staticmethod
-    def _logs(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not table:
-            return {}
-        counts = np.array(list(table.values())) + 0.5
-        logs = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-        return dict(zip(table, logs))
-
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log score of one lower-cased word in each language."""
-        if word in self.tables[0]:
-            return self.tables[0][word]
-        for n in range(LONGEST, 0, -1):
-            found = [self.tables[n][p] for p in _pieces(word, n) if p in self.tables[n]]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.langs), np.float32)
-
-    def predictions(self, texts: pd.Series, known: dict[str, np.ndarray]) -> pd.DataFrame:
-        """lang_pred and score of each text; ``known`` remembers word scores."""
-        langs, scores = [], []
+                    sums[k][piece][column[lang]] += n
+        self.tables = [{key: i for i, key in enumerate(t)} for t in sums]
+        self.logs = []
+        for t in sums:
+            seen = np.array(list(t.values())).reshape(len(t), len(self.langs)) + 0.5
+            self.logs.append(np.log(seen / seen.sum(axis=0)))
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Log score of lower-cased words in each language, a row per word."""
+        scores = np.zeros((len(words), len(self.langs)))
+        open_ = np.arange(len(words))
+        for n in (0, *range(LONGEST, 0, -1)):
+            parts = [[words[i]] if n == 0 else _pieces(words[i], n) for i in open_]
+            get = self.tables[n].get
+            at = np.array([get(p, -1) for part in parts for p in part], np.int64)
+            row = np.repeat(np.arange(len(open_)), [len(part) for part in parts])[at >= 0]
+            found = np.bincount(row, minlength=len(open_))
+            some = found > 0
+            for lang in range(len(self.langs)):
+                total = np.bincount(row, self.logs[n][at[at >= 0], lang], len(open_))
+                scores[open_[some], lang] = total[some] / found[some]
+            open_ = open_[~some]
+        return scores
+
+
+class Identifier:
+    """Predicts languages, remembering word scores between batches."""
+
+    def __init__(self, model: Model):
+        self.model = model
+        self._forget()
+
+    def _forget(self) -> None:
+        self.row: dict[str, int] = {}
+        self.scores = np.zeros((0, len(self.model.langs)))
+
+    def predictions(self, texts: pd.Series) -> pd.DataFrame:
+        """lang_pred and score of each text."""
+        done, waiting, held = [], [], 0
         for text in texts:
-            words = Counter(_words(text)) if text else {}
-            if not words or not self.langs:
-                langs.append(UNDETERMINED)
-                scores.append(0.0)
-                continue
-            if len(known) > REMEMBERED:
-                known.clear()
-            for w in words.keys() - known.keys():
-                known[w] = self.word_scores(w)
-            total = np.array(list(words.values())) @ np.array([known[w] for w in words])
-            odds = np.exp(total - total.max())
-            langs.append(self.langs[int(total.argmax())])
-            scores.append(float(odds.max() / odds.sum()))
-        return pd.DataFrame({"lang_pred": langs, "score": scores})
+            waiting.append(_words(text) if text else [])
+            held += len(waiting[-1])
+            if held >= HELD:
+                done.append(self._predicted(waiting))
+                waiting, held = [], 0
+        return pd.concat([*done, self._predicted(waiting)], ignore_index=True)
+
+    def _predicted(self, texts: list[list[str]]) -> pd.DataFrame:
+        langs = self.model.langs
+        out = pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
+        sizes = np.array([len(words) for words in texts], np.int64)
+        some = np.flatnonzero(sizes)
+        if not len(some) or not langs:
+            return out
+        if len(self.row) > REMEMBERED:
+            self._forget()
+        new = list(set().union(*texts).difference(self.row))
+        self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
+        self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
+        at = np.fromiter((self.row[w] for words in texts for w in words), np.int64, sizes.sum())
+        total = np.add.reduceat(self.scores[at], (np.cumsum(sizes) - sizes)[some])
+        odds = np.exp(total - total.max(axis=1, keepdims=True))
+        out.loc[some, "lang_pred"] = np.array(langs, object)[total.argmax(axis=1)]
+        out.loc[some, "score"] = odds.max(axis=1) / odds.sum(axis=1)
+        return out
 
 
 def identifier(model: Model):
@@ -122,9 +152,9 @@ def identifier(model: Model):
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known: dict[str, np.ndarray] = {}
+        found = Identifier(model)
         for texts in batches:
-            yield model.predictions(texts, known)
+            yield found.predictions(texts)
 
     return identify
 
