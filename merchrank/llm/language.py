@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 SAMPLE_ROWS = 20_000    # labelled documents to learn from, lowest hash first
 KNOWN_WORDS = 50_000    # most frequent words kept over all languages
 LONGEST = 5             # letters in the longest sequence, word ends included
-MIN_SCORE = 0.5         # what keep_identified() asks for
+MIN_SCORE = 0.3         # what keep_identified() asks for: more than a guess
 REMEMBERED = 500_000    # words whose scores a task keeps
 HELD = 200_000          # words scored at once
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")

@@ -180,8 +180,9 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     kind:start:end and joined by commas."""
     docs = spark.read.parquet(table_path(tables, "documents"))
     found = with_spans(docs.select("doc_id", "text"), learn_ratios(labelled_samples(docs)))
-    count = {f"n_{k}": F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long")
-             for i, k in enumerate(KINDS[:3])}
-    return found.select("doc_id", *[c.alias(k) for k, c in count.items()],
+    kinds = F.transform("base", lambda s: s["kind"])
+    count = [(F.size("base") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}")
+             for i, k in enumerate(KINDS[:3])]
+    return found.select("doc_id", *count,
                         F.sha2(_written("base"), 256).alias("base_sha256"),
                         _written("spans").alias("spans"))
