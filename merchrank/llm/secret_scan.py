@@ -26,7 +26,7 @@ KINDS = ("assign", "access", "hex", "random")
 MASK = "[SECRET]"
 
 SAMPLE_ROWS = 2_000     # documents whose words serve as ordinary identifiers
-MIN_RATIO = 0.7         # mean log-likelihood ratio per character pair
+MIN_RATIO = 1.5         # mean log-likelihood ratio per character pair
 
 # Letters count by themselves, digits as one class, all other signs as another.
 _CLASSES = {c: i for i, c in enumerate(string.ascii_letters)}

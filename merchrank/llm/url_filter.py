@@ -112,8 +112,10 @@ def judge(pages: DataFrame, links: DataFrame,
     blocked_keys = (blocked.select(F.col("__group").alias("__key"))
                     .union(groups.join(blocked, "__group", "left_semi").select("__key"))
                     .distinct().withColumn("__blocked", F.lit(True)))
-    # Only pages without a rule need the group's decision.
-    return (placed.withColumn("__ask", F.when(F.col("__rule").isNull(), F.col("__key")))
+    # Only pages without a rule need the group's decision.  The others get keys
+    # that match nothing and spread over all tasks.
+    apart = F.concat(F.lit("//"), F.xxhash64("url").cast("string"))
+    return (placed.withColumn("__ask", F.when(F.col("__rule").isNull(), F.col("__key")).otherwise(apart))
             .join(blocked_keys.withColumnRenamed("__key", "__ask"), "__ask", "left")
             .withColumn("rule", F.col("__rule.rule"))
             .withColumn("verdict", F.coalesce(

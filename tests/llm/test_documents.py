@@ -150,8 +150,17 @@ def test_secrets(spark, tables, rows):
         assert got[i].base_sha256 == hashlib.sha256(written.encode()).hexdigest()
         assert [got[i].n_assign, got[i].n_access, got[i].n_hex] == [
             sum(s[1] == k for s in spans) for k in range(3)]
-    random_key = next(i for i, t, *_ in rows if t and t.startswith("x "))
-    assert got[random_key].spans == "random:2:46"
+
+
+def test_random_strings_are_told_from_names(spark, small_dir):
+    # Made up for the test: these keys open nothing.
+    texts = {"a dGhpcyBpcyBhIHNlY3JldCBrZXkgMTIz b": "random:2:34", "k8Jq2ZpX0vLr7TnB4sWd1": "random:0:21",
+             "getUserAccountBalanceById": "", "articles/2020/long-title-words": ""}
+    ratios = secret_scan.learn_ratios(secret_scan.labelled_samples(
+        spark.read.parquet(f"{small_dir}/documents.parquet")))
+    found = secret_scan.with_spans(spark.createDataFrame([(t,) for t in texts], "text string"), ratios)
+    assert {r.text: r.spans for r in found.select(
+        "text", secret_scan._written("spans").alias("spans")).collect()} == texts
 
 
 def test_masking_secrets(spark):
