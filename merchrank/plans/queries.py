@@ -14,7 +14,7 @@ from merchrank.operators.ranking import top_k
 from merchrank.plans.pipeline import RankingJob
 from merchrank.plans.project import Project
 from merchrank.session import run_folder
-from merchrank.sources.tables import read_raw
+from merchrank.sources.tables import read_raw, table_path
 from merchrank.streaming.orders import read_curated, read_panel, run_order_stream
 
 
@@ -422,23 +422,26 @@ def income_ratio_vs_label(spark: SparkSession, base: str) -> DataFrame:
 
 # Streaming ------------------------------------------------------------------
 
-def _stream_orders(spark: SparkSession, base: str, job: str, with_panel: bool):
-    folder = run_folder(spark, job)
+def _stream_orders(spark: SparkSession, base: str, folder: str, with_panel: bool):
     curated_path, panel_path = f"{folder}/curated_orders", f"{folder}/monthly_counts"
-    run_order_stream(spark, base, read_raw(spark, base, "user_map"), curated_path,
-                     f"{folder}/stream_checkpoint",
-                     panel_path=panel_path if with_panel else None,
-                     glob="purchases.parquet", max_files_per_trigger=1)
+    run_order_stream(spark, table_path(base, "purchases"), read_raw(spark, base, "user_map"),
+                     curated_path, f"{folder}/stream_checkpoint",
+                     panel_path=panel_path if with_panel else None, max_files_per_trigger=1)
     return curated_path, panel_path
 
 
-def stream_curate_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """The curated order table maintained by the order stream."""
-    curated_path, _ = _stream_orders(spark, base, "stream_curate_transactions", False)
+def stream_curate_transactions(spark: SparkSession, base: str,
+                               work_dir: str | None = None) -> DataFrame:
+    """The curated order table maintained by the order stream.  A run over an
+    earlier ``work_dir`` goes on where that one stopped."""
+    folder = work_dir or run_folder(spark, "stream_curate_transactions")
+    curated_path, _ = _stream_orders(spark, base, folder, False)
     return read_curated(spark, curated_path)
 
 
-def stream_monthly_panel(spark: SparkSession, base: str) -> DataFrame:
-    """Monthly orders and revenue per merchant maintained by the stream."""
-    _, panel_path = _stream_orders(spark, base, "stream_monthly_panel", True)
+def stream_monthly_panel(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Monthly orders and revenue per merchant maintained by the stream.  A run
+    over an earlier ``work_dir`` goes on where that one stopped."""
+    folder = work_dir or run_folder(spark, "stream_monthly_panel")
+    _, panel_path = _stream_orders(spark, base, folder, True)
     return read_panel(spark, panel_path)

@@ -36,12 +36,20 @@ from merchrank.sources.schemas import PURCHASES
 from merchrank.sources.tables import path_exists
 
 MONTH = "month"
+# Declared, since a table without orders has no file to read a schema from.
+CURATED = ("consumer_id long, merchant_abn long, dollar_value double, "
+           "order_id string, order_datetime date, month string")
+PANEL = "merchant_abn long, num_orders long, revenue double, period string"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def order_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw orders as a stream of Parquet files in ``source_dir``, with the
-    declared order schema."""
+    """Raw orders as a stream of the Parquet files in ``source_dir``, which may
+    also be one file, with the declared order schema."""
     reader = spark.readStream.schema(PURCHASES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -69,26 +77,23 @@ class OrderStreamSink:
                                    self.user_map, self.start, self.end)
         rows = rows.withColumn(MONTH, period("order_datetime")).persist()
         try:
-            if path_exists(spark, self.curated_path):
-                existing = spark.read.parquet(self.curated_path).select("order_id", MONTH)
-                touched = rows.select(MONTH).distinct()
-                existing = existing.join(touched, MONTH, "left_semi")
-                new = rows.join(existing, ["order_id", MONTH], "left_anti")
-            else:
-                new = rows
+            # The months of a batch are a handful of values.  As literals they
+            # keep every other month's files from being read.
+            months = [r[0] for r in rows.select(MONTH).distinct().collect()]
+            new = rows
+            if months and path_exists(spark, self.curated_path):
+                existing = _read(spark, self.curated_path, CURATED).where(F.col(MONTH).isin(months))
+                new = rows.join(existing.select("order_id", MONTH), ["order_id", MONTH], "left_anti")
             (new.select(*CURATED_COLUMNS, MONTH).write.mode("append")
              .partitionBy(MONTH).parquet(self.curated_path))
             if self.panel_path:
-                self._refresh_panel(spark, rows)
+                self._refresh_panel(spark, months)
         finally:
             rows.unpersist()
 
-    def _refresh_panel(self, spark: SparkSession, rows: DataFrame) -> None:
-        months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-        if not months or not path_exists(spark, self.curated_path):
-            return
-        curated = spark.read.parquet(self.curated_path).where(F.col(MONTH).isin(months))
-        panel = monthly_counts(curated)
+    def _refresh_panel(self, spark: SparkSession, months: list) -> None:
+        panel = monthly_counts(
+            _read(spark, self.curated_path, CURATED).where(F.col(MONTH).isin(months)))
         (panel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(self.panel_path))
 
@@ -121,9 +126,8 @@ def run_order_stream(spark: SparkSession, source_dir: str, user_map: DataFrame,
 
 
 def read_curated(spark: SparkSession, curated_path: str) -> DataFrame:
-    return spark.read.parquet(curated_path).select(*CURATED_COLUMNS)
+    return _read(spark, curated_path, CURATED).select(*CURATED_COLUMNS)
 
 
 def read_panel(spark: SparkSession, panel_path: str) -> DataFrame:
-    return spark.read.parquet(panel_path).select("merchant_abn", "period", "num_orders",
-                                                 "revenue")
+    return _read(spark, panel_path, PANEL).select("merchant_abn", "period", "num_orders", "revenue")
