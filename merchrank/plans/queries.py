@@ -14,7 +14,7 @@ from merchrank.operators.ranking import top_k
 from merchrank.plans.pipeline import RankingJob
 from merchrank.plans.project import Project
 from merchrank.session import run_folder
-from merchrank.sources.tables import read_raw, table_path
+from merchrank.sources.tables import read_raw
 from merchrank.streaming.orders import read_curated, read_panel, run_order_stream
 
 
@@ -424,7 +424,9 @@ def income_ratio_vs_label(spark: SparkSession, base: str) -> DataFrame:
 
 def _stream_orders(spark: SparkSession, base: str, folder: str, with_panel: bool):
     curated_path, panel_path = f"{folder}/curated_orders", f"{folder}/monthly_counts"
-    run_order_stream(spark, table_path(base, "purchases"), read_raw(spark, base, "user_map"),
+    # As a pattern, the name fits a single file as well as a folder of files.
+    orders = f"{base.rstrip('/')}/{{purchases.parquet}}"
+    run_order_stream(spark, orders, read_raw(spark, base, "user_map"),
                      curated_path, f"{folder}/stream_checkpoint",
                      panel_path=panel_path if with_panel else None, max_files_per_trigger=1)
     return curated_path, panel_path

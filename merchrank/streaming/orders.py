@@ -48,8 +48,8 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def order_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw orders as a stream of the Parquet files in ``source_dir``, which may
-    also be one file, with the declared order schema."""
+    """Raw orders as a stream of the Parquet files in ``source_dir``, a folder or
+    a pattern, with the declared order schema."""
     reader = spark.readStream.schema(PURCHASES)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
