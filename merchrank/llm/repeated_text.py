@@ -105,6 +105,20 @@ def string_runs(texts: pa.Array, doc: np.ndarray, tie: np.ndarray, runs: list) -
             "n": np.ones(len(at)), "kind": np.full(len(at), ALONE)}
 
 
+def _joined(rows: Rows) -> Rows:
+    """Single repeated strings that start one after the other, as longer runs."""
+    order = np.lexsort([rows[c] for c in ("at", "tie", "doc")])
+    rows = {c: v[order] for c, v in rows.items()}
+    at = rows["at"]
+    new = np.ones(len(at), bool)
+    new[1:] = at[1:] != at[:-1] + 1
+    for c in ("doc", "tie"):
+        new[1:] |= rows[c][1:] != rows[c][:-1]
+    start = np.flatnonzero(new)[np.cumsum(new) - 1] if len(at) else at
+    first = np.flatnonzero((np.arange(len(at)) - start) % 127 == 0)
+    return {c: v[first] for c, v in rows.items()} | {"n": np.diff(np.r_[first, len(at)])}
+
+
 def sift(rows: Rows, last: bool) -> Rows:
     """Tell what these runs say about each other.
 
@@ -131,8 +145,10 @@ def sift(rows: Rows, last: bool) -> Rows:
     kind = np.where(~same_place, REPEATED, np.where(several[group], MIXED, ALONE))
     kind[mark] = SEVERAL
     open_["kind"] = kind
-    keep = kind >= MIXED
-    parts = [settled, {c: v[keep] for c, v in open_.items()}]
+    single = (kind == REPEATED) & (open_["n"] == 1)
+    keep = (kind >= MIXED) & ~single
+    parts = [settled, {c: v[keep] for c, v in open_.items()},
+             _joined({c: v[single] for c, v in open_.items()})]
     if not last:
         parts.append({c: v[kind == ALONE] for c, v in open_.items()})
         marks = np.flatnonzero(new_key)[several]
