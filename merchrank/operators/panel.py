@@ -9,7 +9,7 @@ shuffle partition.  Monthly figures are rounded exactly (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from merchrank.functions.calendar import period
@@ -39,12 +39,10 @@ def month_count(start: str, end: str) -> int:
     return (y1 - y0) * 12 + (m1 - m0) + 1
 
 
-def month_spine(spark, start: str, end: str) -> DataFrame:
-    """One row per month from ``start`` to ``end`` inclusive, as ``period``."""
-    months = F.sequence(F.to_date(F.lit(start + "-01")),
-                        F.to_date(F.lit(end + "-01")), F.expr("interval 1 month"))
-    return (spark.range(1).select(F.explode(months).alias("m"))
-            .select(period("m").alias("period")))
+def month_list(start: Column, end: Column) -> Column:
+    """Every month from ``start`` to ``end`` ('yyyy-MM'), both inclusive."""
+    first, last = (F.to_date(F.concat(m, F.lit("-01"))) for m in (start, end))
+    return F.transform(F.sequence(first, last, F.expr("interval 1 month")), period)
 
 
 def monthly_aggregates(enriched: DataFrame) -> DataFrame:

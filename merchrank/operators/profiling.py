@@ -117,21 +117,22 @@ def kernel_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density of ``col`` on ``points`` evenly spaced grid
     points from min to max, bandwidth ``s * n^(-1/5)`` (Scott's rule).
 
-    Each row expands to its ``points`` kernel values inside its own task and
-    they are summed there (partial aggregation), so only ``points`` partial
-    sums per task cross the shuffle.
+    Rows are first counted per distinct value, so each value, not each row,
+    expands to its ``points`` kernel values.  Those are summed inside the task
+    before the shuffle.
     """
     vals = df.select(F.col(col).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    counted = vals.groupBy("__v").agg(F.count(F.lit(1)).alias("__times"))
     st = vals.agg(F.min("__v").alias("lo"), F.max("__v").alias("hi"),
                   F.count(F.lit(1)).alias("n"), F.stddev_samp("__v").alias("s"))
     s = st.select(F.struct("lo", "hi", "n", "s")).scalar()
     lo, hi, n, sd = (s.getField(k) for k in ("lo", "hi", "n", "s"))
     h = sd * F.pow(n.cast("double"), F.lit(-0.2))
     grid_x = lo + F.col("i") * (hi - lo) / F.lit(float(points - 1))
-    expanded = vals.select("__v", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    expanded = counted.select("__v", "__times", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     z = (grid_x - F.col("__v")) / h
     kernel = F.exp(-z * z / 2.0) / F.lit(math.sqrt(2.0 * math.pi))
-    dens = expanded.groupBy("i").agg(F.sum(kernel).alias("__k"))
+    dens = expanded.groupBy("i").agg(F.sum(kernel * F.col("__times")).alias("__k"))
     return dens.select(F.col("i").cast("int").alias("i"), grid_x.alias("x"),
                        (F.col("__k") / (n * h)).alias("density"))
 
@@ -159,10 +160,11 @@ def box_stats(df: DataFrame, group: str, col: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of ``cols`` over rows where
     both are non-NULL, all in one aggregation; NULL for fewer than two rows
-    or a constant side.  Output: col_a, col_b, correlation, n."""
+    or a constant side.  Each unordered pair is computed once.  Output: col_a,
+    col_b, correlation, n."""
     pairs = []
-    for a in cols:
-        for b in cols:
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             xa = F.when(both, F.col(a).cast("double"))
             xb = F.when(both, F.col(b).cast("double"))
@@ -172,7 +174,12 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                                   F.when(n >= 2, corr).alias("correlation"),
                                   n.alias("n")))
     one = df.agg(F.array(*pairs).alias("__p"))
-    return one.select(F.explode("__p").alias("p")).select("p.*")
+    half = one.select(F.explode("__p").alias("p")).select("p.*")
+    sides = F.when(F.col("col_a") == F.col("col_b"), F.array(F.struct("col_a", "col_b"))).otherwise(
+        F.array(F.struct("col_a", "col_b"),
+                F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"))))
+    return half.select(F.explode(sides).alias("s"), "correlation", "n").select(
+        "s.*", "correlation", "n")
 
 
 def approx_quartiles(df: DataFrame, key: str, col: str,

@@ -1,5 +1,10 @@
 """Named jobs: each takes a session and a folder of raw tables and returns
-the result DataFrame, lazily (the caller decides when to act).
+the result DataFrame.
+
+Jobs whose table other work reads write it first and return the written
+table.  They take ``out_dir``: a rerun into the same folder replaces the table
+there; without it, each run gets a new folder under the checkpoint folder.
+The other jobs are lazy: the caller decides when to act.
 
 Every job reads whole tables; none samples, caps or filters by id.
 """
@@ -9,45 +14,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchrank.operators import cleaning, features, panel, profiling, regions, sales, segments, valuation
+from merchrank.operators import (
+    cleaning, enrich, features, panel, profiling, regions, sales, segments, valuation)
 from merchrank.operators.ranking import top_k
 from merchrank.plans.pipeline import RankingJob
 from merchrank.plans.project import Project
-from merchrank.session import run_folder
-from merchrank.sources.tables import read_raw
+from merchrank.session import run_folder, stored
+from merchrank.sources.tables import publish, publish_counts, publish_delimited, read_raw
 from merchrank.streaming.orders import read_curated, read_panel, run_order_stream
 
 
 # Curation -----------------------------------------------------------------
 
-def curate_transactions(spark: SparkSession, base: str) -> DataFrame:
+def curate_transactions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Curated orders: mapped users, one row per order, dates in range."""
-    return Project(spark, base).curated
+    folder = out_dir or run_folder(spark, "curate_transactions")
+    return publish(Project(spark, base).curated, f"{folder}/transactions")
 
 
-def clean_merchant_info(spark: SparkSession, base: str) -> DataFrame:
-    """Merchants with parsed and validated category, level and take rate."""
-    return Project(spark, base).merchants
+def clean_merchant_info(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Merchants with parsed and validated category, level and take rate.
+    Row counts before and after cleaning are written beside the table."""
+    folder = out_dir or run_folder(spark, "clean_merchant_info")
+    p = Project(spark, base)
+    merchants = publish(p.merchants, f"{folder}/merchant_info")
+    publish_counts(spark, f"{folder}/merchant_info_counts",
+                   {"records": p.raw("merchant_records"), "cleaned": merchants})
+    return merchants
 
 
-def clean_consumer_info(spark: SparkSession, base: str) -> DataFrame:
+def clean_consumer_info(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Consumers split from '|'-packed records, address dropped."""
-    return Project(spark, base).consumers
+    folder = out_dir or run_folder(spark, "clean_consumer_info")
+    return publish(Project(spark, base).consumers, f"{folder}/consumer_info")
 
 
-def curate_consumer_labels(spark: SparkSession, base: str) -> DataFrame:
+def curate_consumer_labels(spark: SparkSession, base: str,
+                           out_dir: str | None = None) -> DataFrame:
     """One consumer fraud label per consumer id and day."""
-    return Project(spark, base).consumer_labels
-
+    folder = out_dir or run_folder(spark, "curate_consumer_labels")
+    return publish(Project(spark, base).consumer_labels, f"{folder}/consumer_fp")
 
-def curate_merchant_labels(spark: SparkSession, base: str) -> DataFrame:
-    """One merchant fraud label per known merchant and day."""
-    return Project(spark, base).merchant_labels
 
-
-def enrich_transactions(spark: SparkSession, base: str) -> DataFrame:
-    """Curated orders above the floor with daily labels and merchant data."""
-    return Project(spark, base).enriched
+def curate_merchant_labels(spark: SparkSession, base: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """One merchant fraud label per known merchant and day.  Label rows before
+    and after the merchant join are written beside the table."""
+    folder = out_dir or run_folder(spark, "curate_merchant_labels")
+    p = Project(spark, base)
+    raw = p.raw("merchant_fraud")
+    publish_counts(spark, f"{folder}/merchant_fp_counts", {
+        "labels": raw,
+        "of known merchants": cleaning.keep_known(raw, p.merchants, "merchant_abn")})
+    return publish(p.merchant_labels, f"{folder}/merchant_fp")
+
+
+def enrich_transactions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Curated orders above the floor with daily labels and merchant data.
+    Row counts around the joins are written beside the table; the label joins
+    come last and must keep the count."""
+    folder = out_dir or run_folder(spark, "enrich_transactions")
+    p = Project(spark, base)
+    curated = stored(p.curated, "transactions")
+    enriched = publish(enrich.enrich_transactions(curated, p.consumer_labels, p.merchant_labels,
+                                                  p.merchants), f"{folder}/enriched_transactions")
+    paid = cleaning.filter_min_amount(curated)
+    publish_counts(spark, f"{folder}/enriched_transactions_counts", {
+        "orders above the floor": paid,
+        "after the merchant join": cleaning.keep_known(paid, p.merchants, "merchant_abn"),
+        "after the label joins": enriched})
+    return enriched
 
 
 # Sales ----------------------------------------------------------------------
@@ -57,9 +93,12 @@ def merchant_sales(spark: SparkSession, base: str) -> DataFrame:
     return sales.merchant_sales(Project(spark, base).enriched)
 
 
-def merchant_profitability(spark: SparkSession, base: str) -> DataFrame:
+def merchant_profitability(spark: SparkSession, base: str,
+                           out_dir: str | None = None) -> DataFrame:
     """Commission, sales and mean known fraud probabilities per merchant."""
-    return sales.merchant_profitability(Project(spark, base).enriched)
+    folder = out_dir or run_folder(spark, "merchant_profitability")
+    return publish(sales.merchant_profitability(Project(spark, base).enriched),
+                   f"{folder}/merchant_profitability")
 
 
 def merchant_commission_top10(spark: SparkSession, base: str) -> DataFrame:
@@ -92,9 +131,10 @@ def top15_share_by_level(spark: SparkSession, base: str) -> DataFrame:
 
 # Segments -------------------------------------------------------------------
 
-def segment_merchants(spark: SparkSession, base: str) -> DataFrame:
+def segment_merchants(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned merchants with their business segment (or NULL)."""
-    return Project(spark, base).segmented
+    folder = out_dir or run_folder(spark, "segment_merchants")
+    return publish(Project(spark, base).segmented, f"{folder}/segmented_merchants")
 
 
 def merchant_segment_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -109,9 +149,12 @@ def category_token_counts(spark: SparkSession, base: str) -> DataFrame:
 
 # Panel and valuation --------------------------------------------------------
 
-def monthly_merchant_panel(spark: SparkSession, base: str) -> DataFrame:
+def monthly_merchant_panel(spark: SparkSession, base: str,
+                           out_dir: str | None = None) -> DataFrame:
     """The merchant-by-month panel of complete merchants."""
-    return Project(spark, base).panel.select(*panel.PANEL_COLUMNS)
+    folder = out_dir or run_folder(spark, "monthly_merchant_panel")
+    return publish(Project(spark, base).panel.select(*panel.PANEL_COLUMNS),
+                   f"{folder}/monthly_panel")
 
 
 def complete_merchants(spark: SparkSession, base: str) -> DataFrame:
@@ -338,14 +381,19 @@ def postcodes_without_income(spark: SparkSession, base: str) -> DataFrame:
     return regions.postcodes_without_income(p.filled_postcodes, p.raw("lga_income"))
 
 
-def build_postcode_info(spark: SparkSession, base: str) -> DataFrame:
-    """The postcode lookup with area codes and income filled."""
-    return Project(spark, base).postcode_info
+def build_postcode_info(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The postcode lookup with area codes and income filled, written as
+    delimited text with a header."""
+    folder = out_dir or run_folder(spark, "build_postcode_info")
+    return publish_delimited(Project(spark, base).postcode_info, f"{folder}/postcode_info")
 
 
-def build_state_fraud_rates(spark: SparkSession, base: str) -> DataFrame:
-    """State victimisation rate and its relative standard error."""
-    return Project(spark, base).state_rates
+def build_state_fraud_rates(spark: SparkSession, base: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """State victimisation rate and its relative standard error, written as
+    delimited text with a header."""
+    folder = out_dir or run_folder(spark, "build_state_fraud_rates")
+    return publish_delimited(Project(spark, base).state_rates, f"{folder}/personal_fraud")
 
 
 def regional_risk(spark: SparkSession, base: str) -> DataFrame:

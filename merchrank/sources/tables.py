@@ -7,6 +7,7 @@ the library triggers Spark actions.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from merchrank.session import stored
 from merchrank.sources.schemas import RAW_TABLES
 
+log = logging.getLogger(__name__)
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` in folder ``base`` (``<base>/<name>.parquet``)."""
@@ -95,6 +99,30 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path``, replacing an earlier table, and read it back."""
+    write_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
+def publish_delimited(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as delimited text and return its rows.  They come from a
+    stored copy, as delimited text can't tell NULL from empty text."""
+    rows = stored(df, "lookup")
+    write_delimited(rows, path)
+    return rows
+
+
+def publish_counts(spark: SparkSession, path: str, steps: dict[str, DataFrame]) -> None:
+    """Write and log the row count of each step, in order, as (place, step,
+    num_rows)."""
+    counts = union_all([
+        rows.agg(F.lit(i).alias("place"), F.lit(step).alias("step"), F.count("*").alias("num_rows"))
+        for i, (step, rows) in enumerate(steps.items())])
+    for row in publish(counts, path).orderBy("place").collect():
+        log.info("%s: %s %d rows", path, row.step, row.num_rows)
+
+
 def write_by_segment(df: DataFrame, path: str, segment_col: str = "segments",
                      value_col: str = "risk_adjusted_epv",
                      key_col: str = "merchant_abn") -> None:
@@ -103,14 +131,15 @@ def write_by_segment(df: DataFrame, path: str, segment_col: str = "segments",
     The ranking is range-partitioned on (segment, value desc, key) and written
     with ``partitionBy``, so every segment folder holds files whose rows, read
     in file order, run from the highest value down.  No segment is gathered
-    into one task.
+    into one task.  All segments of an earlier ranking are replaced.
     """
     ordered = (df.where(F.col(segment_col).isNotNull())
                .repartitionByRange(F.col(segment_col), F.col(value_col).desc(),
                                    F.col(key_col))
                .sortWithinPartitions(F.col(segment_col), F.col(value_col).desc(),
                                      F.col(key_col)))
-    (ordered.write.mode("overwrite").partitionBy(segment_col).parquet(path))
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(segment_col).parquet(path))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
