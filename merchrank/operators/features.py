@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from merchrank.functions.calendar import calendar_columns, day_number, period
 from merchrank.functions.numeric import safe_divide, safe_log, zscore_or_zero
 from merchrank.operators.ranking import numbered
+from merchrank.session import stored
 from merchrank.operators.sales import exact_revenue
 
 # Orders before this day are warm-up history for the trailing counts only.
@@ -170,20 +171,30 @@ def consumer_level_features(labels: DataFrame, profile: DataFrame,
             .join(profile.select("consumer_id", "mean_value", "max_value", "stddev_value"),
                   "consumer_id")
             .join(pc_mean, "postcode", "left"))
-    rows = rows.select("consumer_id", "label", "label_count", *CONSUMER_FEATURES)
+    # Stored, as the rows are read twice: for the deviations and for scaling.
+    rows = stored(rows.select("consumer_id", "label", "label_count", *CONSUMER_FEATURES),
+                  "consumer_features")
     return scale_then_log(rows, CONSUMER_FEATURES)
 
 
 def order_level_features(enriched: DataFrame, profile: DataFrame, ratios: DataFrame,
                          labels: DataFrame, consumers: DataFrame,
-                         warmup_end: dt.date = WARMUP_END) -> DataFrame:
+                         warmup_end: dt.date | None = WARMUP_END,
+                         carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per order of consumers with income ratios, from
-    ``warmup_end`` on; trailing counts use all earlier orders too."""
+    ``warmup_end`` on; trailing counts use all earlier orders too.
+
+    With ``warmup_end=None`` every order is kept, also those of consumers
+    without income ratios, whose features are NULL.  ``carry`` names further
+    columns of ``enriched`` to keep.
+    """
     counted = trailing_order_counts(enriched.select(
-        "order_id", "consumer_id", "order_datetime", "dollar_value", "consumer_fp"))
-    rows = (counted.join(ratios.select("consumer_id", "postcode", "max_over_mean",
-                                       "max_over_median"), "consumer_id")
-            .where(F.col("order_datetime") >= F.lit(warmup_end)))
+        "order_id", "consumer_id", "order_datetime", "dollar_value", "consumer_fp", *carry))
+    if warmup_end is not None:
+        counted = counted.where(F.col("order_datetime") >= F.lit(warmup_end))
+    rows = counted.join(ratios.select("consumer_id", "postcode", "max_over_mean",
+                                      "max_over_median"), "consumer_id",
+                        "left" if warmup_end is None else "inner")
     rows = rows.join(profile.select("consumer_id", "max_value", "stddev_value"),
                      "consumer_id")
     rows = rows.join(postcode_label_means(labels, consumers), "postcode", "left")
@@ -192,12 +203,13 @@ def order_level_features(enriched: DataFrame, profile: DataFrame, ratios: DataFr
         "order_id", "consumer_id", "order_datetime", "consumer_fp", "dollar_value",
         "max_value", "stddev_value", "postcode_mean", "max_over_mean", "max_over_median",
         "orders_last_7_days", cal["month"].alias("month"), cal["weekday"].alias("weekday"),
-        cal["is_weekend"].alias("is_weekend"))
+        cal["is_weekend"].alias("is_weekend"), *carry)
 
 
-def merchant_order_features(enriched: DataFrame) -> DataFrame:
+def merchant_order_features(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per order for the merchant model: level, rate, calendar,
-    value, the amount z-score and the monthly volume z-score.
+    value, the amount z-score and the monthly volume z-score.  ``carry`` names
+    further columns of ``enriched`` to keep.
 
     Both merchant statistics are gathered in one small table keyed by
     (merchant, month), so orders take a single join.
@@ -213,4 +225,4 @@ def merchant_order_features(enriched: DataFrame) -> DataFrame:
         cal["weekday"].alias("weekday"), cal["is_weekend"].alias("is_weekend"),
         "dollar_value",
         zscore_or_zero("dollar_value", "__m", "__s").alias("std_diff_dollar_value"),
-        "monthly_order_volume", "std_diff_order_volume")
+        "monthly_order_volume", "std_diff_order_volume", *carry)
