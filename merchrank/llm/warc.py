@@ -30,9 +30,9 @@ _ENTRY = ("url_key string, captured_at string, page_id long, url string, record_
           "refers_to long, payload_bytes long, payload_digest string, file string, place long")
 
 
-def sha1_base32(payload: Column) -> Column:
-    """SHA-1 in upper-case base32: 8 groups of 20 bits make 4 letters each."""
-    digest = F.sha1(payload)
+def base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in upper-case base32: 8 groups of 20 bits make 4
+    letters each."""
     letters = []
     for group in range(8):
         bits = F.conv(F.substring(digest, 5 * group + 1, 5), 16, 10).cast("int")
@@ -52,11 +52,13 @@ def records(pages: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
     when = F.col("captured_at") if "captured_at" in pages.columns else F.current_timestamp()
     full = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                         F.date_format(when, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
-    full = full.withColumn("digest", sha1_base32(F.col("html")))
-    shared = (full.where(F.octet_length("html") >= least_shared).groupBy("digest")
+    # Grouped and joined as SHA-1 gives it: each letter of the base32 form reads
+    # the digest again, and a grouping key would hash the payload for each.
+    full = full.withColumn("sha1", F.sha1("html"))
+    shared = (full.where(F.octet_length("html") >= least_shared).groupBy("sha1")
               .agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n"))
-              .where(F.col("n") > 1).select("digest", "keeper"))
-    full = full.join(shared, "digest", "left")
+              .where(F.col("n") > 1).select("sha1", "keeper"))
+    full = full.join(shared, "sha1", "left").withColumn("digest", base32(F.col("sha1")))
     revisit = F.coalesce(F.col("keeper") != F.col("page_id"), F.col("keeper").isNotNull())
     n = F.octet_length("html")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
