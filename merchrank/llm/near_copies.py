@@ -87,7 +87,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 def candidates(sets: DataFrame) -> DataFrame:
     """(doc_id) of documents whose prefix shares as many shingles with others as
-    an alike document would promise."""
+    an alike document would promise.  One document stands for all equal sets."""
     sets = sets.where(F.col("doc_id").isNotNull())
     tokens = sets.select("doc_id", F.explode("prefix").alias("token")).union(
         sets.select(F.lit(None).cast("long"), F.explode("marks")))
@@ -95,7 +95,8 @@ def candidates(sets: DataFrame) -> DataFrame:
               .where((F.col("n") > 1) & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.count(F.lit(1)).alias("more")))
     kept = F.col("met") + F.coalesce("more", F.lit(0)) >= F.col("promised")
-    return sets.join(shared, "doc_id", "left").where(kept).select("doc_id").distinct()
+    return (sets.join(shared, "doc_id", "left").where(kept)
+            .groupBy("h1", "h2").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct())
 
 
 def neighbourhoods(docs: DataFrame) -> DataFrame:
