@@ -107,6 +107,22 @@ def test_near_copies(spark, tables, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({*group.values()})
 
 
+def test_copies_in_different_batches(spark):
+    words = [f"w{i}" for i in range(100)]
+    edited = " ".join(words[:50] + ["new"] + words[51:])
+    texts = {9: " ".join(words), 4: edited, 7: " ".join(words), 5: edited, 2: "alone in the world today",
+             8: " ".join(words[::-1])}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        got = {r.doc_id: r.component_id for r in near_copies.classes(docs).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert got == {9: 4, 4: 4, 7: 4, 5: 4, 2: 2, 8: 8}
+
+
 def test_contamination(spark, tables, rows):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
