@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from merchrank.sources.tables import table_path
@@ -21,8 +21,10 @@ from merchrank.sources.tables import table_path
 UNDETERMINED = "und"
 SAMPLE_ROWS = 20_000    # labelled documents to learn from, lowest hash first
 KNOWN_WORDS = 50_000    # most frequent words kept over all languages
+LEAST = 1_000           # documents and words of each language, however rare it is
 LONGEST = 5             # letters in the longest sequence, word ends included
 MIN_SCORE = 0.3         # what keep_identified() asks for: more than a guess
+MIN_KNOWN = 0.5         # share of known words from which the score can be judged
 REMEMBERED = 500_000    # words whose scores a task keeps
 HELD = 200_000          # words scored at once
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -44,12 +46,21 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
     Learns from the ``sample_rows`` rows with the lowest hash of doc_id, or all
     if there are fewer; rows without doc_id, text or lang are left out.  Only
     the ``known_words`` most frequent (word, language) counts reach the driver.
+    Of each language, the first ``LEAST`` rows and words are taken in any case,
+    so that a rare one is learnt too.
     """
     rows = labelled.select("text", "lang", F.xxhash64("doc_id").alias("hash")).where(
         F.col("doc_id").isNotNull() & F.col("text").isNotNull() & F.col("lang").isNotNull())
     bound = (rows.select("hash").orderBy("hash").limit(sample_rows)
              .agg(F.max("hash")).first()[0])
 
+    def first_of_each(df: DataFrame, *order: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+        return df.withColumn("place", place).where(F.col("place") <= LEAST).drop("place")
+
+    own = first_of_each(rows.select("lang", "hash"), "hash").groupBy("lang").agg(
+        F.max("hash").alias("own"))
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
@@ -58,11 +69,13 @@ def learn(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
                     found.update(_words(text))
                 yield pd.DataFrame({"lang": lang, "word": list(found), "n": list(found.values())})
 
-    counts = (rows.where(F.col("hash") <= F.lit(bound)).select("lang", "text")
+    counts = (rows.join(F.broadcast(own), "lang")
+              .where(F.col("hash") <= F.greatest("own", F.lit(bound))).select("lang", "text")
               .mapInPandas(count, "lang string, word string, n long")
-              .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word", "lang").limit(known_words))
-    return Model([tuple(r) for r in counts.collect()])
+              .groupBy("lang", "word").agg(F.sum("n").alias("n")))
+    kept = counts.orderBy(F.desc("n"), "word", "lang").limit(known_words).union(
+        first_of_each(counts, F.desc("n"), "word"))
+    return Model(sorted({tuple(r) for r in kept.collect()}))
 
 
 class Model:
@@ -117,7 +130,7 @@ class Identifier:
         self.scores = np.zeros((0, len(self.model.langs)))
 
     def predictions(self, texts: pd.Series) -> pd.DataFrame:
-        """lang_pred and score of each text."""
+        """lang_pred, score and known of each text."""
         done, waiting, held = [], [], 0
         for text in texts:
             waiting.append(_words(text) if text else [])
@@ -130,6 +143,7 @@ class Identifier:
     def _predicted(self, texts: list[list[str]]) -> pd.DataFrame:
         langs = self.model.langs
         out = pd.DataFrame({"lang_pred": [UNDETERMINED] * len(texts), "score": 0.0})
+        out["known"] = [0.0 if words else None for words in texts]
         sizes = np.array([len(words) for words in texts], np.int64)
         some = np.flatnonzero(sizes)
         if not len(some) or not langs:
@@ -140,17 +154,22 @@ class Identifier:
         self.row.update(zip(new, range(len(self.row), len(self.row) + len(new))))
         self.scores = np.concatenate([self.scores, self.model.word_scores(new)])
         at = np.fromiter((self.row[w] for words in texts for w in words), np.int64, sizes.sum())
-        total = np.add.reduceat(self.scores[at], (np.cumsum(sizes) - sizes)[some])
+        scores, first = self.scores[at], (np.cumsum(sizes) - sizes)[some]
+        total = np.add.reduceat(scores, first)
         odds = np.exp(total - total.max(axis=1, keepdims=True))
         out.loc[some, "lang_pred"] = np.array(langs, object)[total.argmax(axis=1)]
         out.loc[some, "score"] = odds.max(axis=1) / odds.sum(axis=1)
+        # A word scores 0 in every language only if none of its letters is known.
+        out.loc[some, "known"] = np.add.reduceat(scores.any(axis=1), first, dtype=float) / sizes[some]
         return out
 
 
 def identifier(model: Model):
-    """A Column function: whole text to a struct of lang_pred and score."""
+    """A Column function: whole text to a struct of lang_pred, score and known,
+    the share of its words of which the model knows any letter (NULL without
+    words)."""
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         found = Identifier(model)
         for texts in batches:
@@ -172,10 +191,11 @@ def learn_from(docs: DataFrame) -> Model:
 
 def keep_identified(docs: DataFrame, model: Model, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents whose language is found with a score of ``min_score`` or
-    more.  Texts without any letter, empty and NULL ones go."""
+    more, and those mostly in letters that the model never met, which it can't
+    judge.  Texts without any letter, empty and NULL ones go."""
     found = docs.withColumn("__found", identifier(model)("text"))
-    return found.where((F.col("__found.lang_pred") != UNDETERMINED)
-                       & (F.col("__found.score") >= min_score)).drop("__found")
+    return found.where(F.col("__found.known").isNotNull() & (
+        (F.col("__found.score") >= min_score) | (F.col("__found.known") < MIN_KNOWN))).drop("__found")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

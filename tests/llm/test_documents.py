@@ -246,6 +246,21 @@ def test_language(spark, small_dir):
     assert sum(r.lang == r.lang_pred for r in rows) >= 0.95 * len(rows) > 0
 
 
+def test_rare_languages_are_learnt_and_unknown_letters_kept(spark):
+    common = {"en": "the cat and the dog", "fr": "le chat et le chien", "de": "der hund und die katze",
+              "es": "el perro y el gato"}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate([*common.items()] * 50)]
+    docs = spark.createDataFrame([*rows, (1000, "γάτα και σκύλος", "el")], "doc_id long, text string, lang string")
+    model = language.learn(docs, sample_rows=20, known_words=10)
+    assert model.langs == ["de", "el", "en", "es", "fr"]
+    texts = {"σκύλος και γάτα": True, "кошка и собака": True, "кошка и собака cat": True, "the dog": True,
+             "12 %": False, "": False, None: False}
+    new = spark.createDataFrame([(t,) for t in texts], "text string")
+    for m in (model, language.Model([])):
+        kept = {r.text for r in language.keep_identified(new, m).collect()}
+        assert kept == {t for t, keep in texts.items() if keep}
+
+
 def test_texts_without_letters_have_no_language(spark, tables, rows):
     got = {r.doc_id: r.lang_pred for r in language.document_languages(spark, tables).collect()}
     for i, text, *_ in rows:
