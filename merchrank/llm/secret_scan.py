@@ -1,7 +1,7 @@
 """Finding secrets in text: fixed patterns, and strings that look random.
 
 A long string without spaces is scored twice, by a character Markov model of
-random strings and by one of ordinary identifiers.  Where the first explains it
+random strings and by one of ordinary names, paths, numbers and rules.  Where the first explains it
 far better, it is taken for a key or password.  Everything runs as Column
 expressions; the trained model is one array of log-likelihood ratios.
 """
@@ -25,12 +25,13 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 MASK = "[SECRET]"
 
-SAMPLE_ROWS = 2_000     # documents whose words serve as ordinary identifiers
+SAMPLE_ROWS = 2_000     # documents whose words and names serve as ordinary strings
 MIN_RATIO = 1.5         # mean log-likelihood ratio per character pair
 
 # Letters count by themselves, digits as one class, all other signs as another.
 _CLASSES = {c: i for i, c in enumerate(string.ascii_letters)}
 _WIDTH = len(_CLASSES) + 2
+_SIGNS = string.ascii_letters + string.digits + "+/_=-"
 
 
 def _class_of(char: Column) -> Column:
@@ -66,26 +67,41 @@ def learn_ratios(samples: DataFrame) -> list[float]:
 def labelled_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Labelled strings to learn from.
 
-    Ordinary ones are words of the ``sample_rows`` documents with the lowest
-    hash of doc_id, alone and joined as in identifiers; random ones are digests
-    of the same words, written as keys usually are.
+    Ordinary ones come from the ``sample_rows`` documents with the lowest hash
+    of doc_id: all that stands there without spaces, but for the fixed patterns,
+    and pairs of words, joined as in identifiers, constants and dated paths.
+    Runs of one character are ordinary too.  Random ones are digests of the same
+    words, written as keys usually are.
     """
     rows = docs.select("text", F.xxhash64("doc_id").alias("hash")).where(
         F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     bound = rows.select("hash").orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
-    plain = (rows.where(F.col("hash") <= F.lit(bound))
-             .select(F.explode(F.regexp_extract_all(
-                 F.regexp_replace("text", ASSIGN, " "), F.lit(r"\b([A-Za-z]{2,}) ([A-Za-z]{2,})\b"),
-                 F.lit(0))).alias("words")).distinct())
+    fixed = "|".join((ASSIGN, ACCESS.replace("+", "{16,}"), HEX.replace("+", "{24,}")))
+    text = F.regexp_replace("text", fixed, " ")
+    found = (rows.where(F.col("hash") <= F.lit(bound)).select(F.explode(F.concat(
+        F.regexp_extract_all(text, F.lit(r"\b([A-Za-z]{2,}) ([A-Za-z]{2,})\b"), F.lit(0)),
+        F.regexp_extract_all(text, F.lit(CANDIDATE.replace("20", "2")), F.lit(0)))).alias("words"))
+        .distinct())
+
+    def joined(sign: str) -> Column:
+        return F.replace("words", F.lit(" "), F.lit(sign))
+
     digest = F.sha2("words", 256)
     key = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
-    return plain.select(F.explode(F.array(
-        *[F.struct(s.alias("sample"), F.lit(random).alias("random")) for s, random in (
-            (F.replace("words", F.lit(" "), F.lit("")), False),
-            (F.replace("words", F.lit(" "), F.lit("_")), False),
-            (F.replace("words", F.lit(" "), F.lit("-")), False),
-            (digest, True), (key, True), (F.upper(F.substring(key, 1, 20)), True))])).alias("s")
-    ).select("s.sample", "s.random")
+    number = F.conv(F.substring(digest, 1, 15), 16, 10)
+    path = F.concat_ws("/", joined("/"), F.substring(number, 1, 4), F.substring(number, 5, 2),
+                       F.substring(number, 7, 12))
+    run = F.repeat(F.substring(F.lit(_SIGNS), F.pmod(F.xxhash64("words"), F.lit(len(_SIGNS))).cast("int")
+                               + 1, F.lit(1)), 20)
+    made = F.array(*[F.struct(s.alias("sample"), F.lit(random).alias("random")) for s, random in (
+        (joined(""), False), (joined("_"), False), (joined("-"), False),
+        (F.upper(joined("_")), False), (F.replace(F.initcap("words"), F.lit(" "), F.lit("")), False),
+        (path, False), (run, False),
+        (digest, True), (key, True), (F.upper(F.substring(key, 1, 20)), True))])
+    # A long string counts by its start, or encoded files would outweigh the rest.
+    own = F.array(F.struct(F.substring("words", 1, 100).alias("sample"), F.lit(False).alias("random")))
+    return found.select(F.explode(F.when(F.contains("words", F.lit(" ")), made).otherwise(own))
+                        .alias("s")).select("s.sample", "s.random")
 
 
 def likelihood_ratio(text: Column, ratios: list[float]) -> Column:

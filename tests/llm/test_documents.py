@@ -179,6 +179,20 @@ def test_random_strings_are_told_from_names(spark, small_dir):
         "text", secret_scan._written("spans").alias("spans")).collect()} == texts
 
 
+def test_ordinary_strings_stay_unmasked(spark, small_dir):
+    texts = [*(sign * n for sign in "-=_/+" for n in (20, 60)), "MAX_CONNECTION_RETRY_COUNT",
+             "articles/2021/03/14/12345678", "31415926535897932384", "2021-03-14/2021-04-15", "X" * 30,
+             "INTERNATIONALIZATION_WORKS", "uploads/2019/07/IMG_20190712_101112", "XMLHttpRequestEventTarget"]
+    # Made up for the test: these keys open nothing.
+    keys = ["wJq9XtZ0FEMk7MDENGbPxRf1CYzEXA8LEKEYq2Vd", "Q7ZK2XW9V4JH8TB3N6PD", "x9k2vq7zj4w8hb3n6tfd5m1c"]
+    ratios = secret_scan.learn_ratios(secret_scan.labelled_samples(
+        spark.read.parquet(f"{small_dir}/documents.parquet")))
+    docs = spark.createDataFrame([(f"see {t} here",) for t in texts + keys], "text string")
+    assert {r.text for r in secret_scan.redact(docs, ratios).collect()} == {
+        "see [SECRET] here", *(f"see {t} here" for t in texts)}
+    assert secret_scan.redact(docs, ratios).where("text = 'see [SECRET] here'").count() == len(keys)
+
+
 def test_masking_secrets(spark):
     # Made up for the test: no such password exists.
     docs = spark.createDataFrame(
