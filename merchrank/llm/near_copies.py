@@ -52,18 +52,22 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     ``promised`` is how many shingles of the prefix any alike document has in
     its own.  Shingles that several documents of a batch have are counted in
     ``met`` at once, and ``marks`` shows them to other batches just once.  Of
-    equal sets in a batch, only the first has a prefix.
+    equal sets in a batch, only the first has a prefix.  Rows without doc_id have
+    none and count for nobody, as they link with nothing.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, sizes, hashes, prefixes = set(), [], [], []
-            for s in (s for texts in pieces(batch.column(1)) for s in word_shingles(texts, SHINGLE)):
+            named = batch.column(0).is_valid().to_pylist()
+            found = (s for texts in pieces(batch.column(1)) for s in word_shingles(texts, SHINGLE))
+            for s, has_id in zip(found, named):
                 n, own = len(s), (s.sum(), mixed(s).sum())
                 sizes.append(n)
                 hashes.append(own)
-                new = n > 0 and own not in seen
-                seen.add(own)
+                new = has_id and n > 0 and own not in seen
+                if has_id:
+                    seen.add(own)
                 prefixes.append(s[:n - _share(n) + 1 + n // LENGTHEN if new else 0].copy())
             if not sizes:
                 continue

@@ -123,6 +123,15 @@ def test_copies_in_different_batches(spark):
     assert got == {9: 4, 4: 4, 7: 4, 5: 4, 2: 2, 8: 8}
 
 
+def test_rows_without_id_hide_no_copies(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, edited = " ".join(words), " ".join(words[:50] + ["new"] + words[51:])
+    docs = spark.createDataFrame([(None, text), (5, text), (7, edited), (None, edited)],
+                                 "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in near_copies.classes(docs).collect())
+    assert got == [(0, 96, None), (0, 96, None), (5, 96, 5), (7, 96, 5)]
+
+
 def test_contamination(spark, tables, rows):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
