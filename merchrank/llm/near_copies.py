@@ -208,11 +208,40 @@ def classes(docs: DataFrame) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """The rows of docs, but one only of those that agree in doc_id and text.
+
+    Texts move between executors only for rows that do repeat.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    again = stored(keyed.groupBy("__row").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") > 1).select("__row"), "repeated")
+    if again.isEmpty():
+        return docs
+    again = _sent(again)
+    once = keyed.join(again, "__row", "left_semi").dropDuplicates(["doc_id", "text"])
+    return stored(keyed.join(again, "__row", "left_anti").unionByName(once)
+                  .select(*docs.columns), "distinct")
+
+
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each class of near copies: that of the smallest doc_id.
-    Rows without a doc_id stay."""
-    gone = classes(docs).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(_sent(stored(gone, "copies")), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each class of near copies: that of the smallest doc_id.
+
+    Each row counts by itself, so different texts of one doc_id are told apart
+    and rows without a doc_id are compared too; these stay only where no copy
+    has one.
+    """
+    docs = distinct_rows(docs)
+    row = F.xxhash64("doc_id", "text")
+    texts = docs.select(row.alias("doc_id"), "text")
+    found = _sent(stored(connected_components(
+        links(texts, stored(shingle_sets(texts), "shingles"))), "classes"))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "node")
+    kept = (docs.select(row.alias("node"), "doc_id").join(found, "node")
+            .groupBy("component").agg(F.min_by("node", first).alias("node")))
+    gone = stored(found.join(kept, "node", "left_anti").select(F.col("node").alias("__row")), "copies")
+    return (docs.withColumn("__row", row).join(_sent(gone), "__row", "left_anti")
+            .select(*docs.columns))
 
 
 def document_classes(spark: SparkSession, tables: str) -> DataFrame:

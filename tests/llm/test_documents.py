@@ -132,6 +132,17 @@ def test_rows_without_id_hide_no_copies(spark):
     assert got == [(0, 96, None), (0, 96, None), (5, 96, 5), (7, 96, 5)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, edited = " ".join(words), " ".join(words[:50] + ["new"] + words[51:])
+    rows = [(1, text), (1, text), (2, edited), (2, "only here"), (None, edited), (None, "no id"),
+            (None, "no id"), (3, "twice"), (3, "twice"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_copies.drop_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, text), (2, "only here"), (None, "no id"), (3, "twice"), (4, None)], key=str)
+
+
 def test_contamination(spark, tables, rows):
     def words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(UPPER))
