@@ -134,8 +134,8 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Figures and verdict of every document: doc_id, n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, base_failed and kept."""
     docs = spark.read.parquet(table_path(tables, "documents")).select("doc_id", "text")
-    sample = with_figures(lowest(docs, F.col("doc_id"), SAMPLE_ROWS))
-    order = by_worth(sample.where(~base_failed()), rules())
+    sample = stored(lowest(docs, F.col("doc_id"), SAMPLE_ROWS), "quality")
+    order = by_worth(with_figures(sample).where(~base_failed()), rules())
     tests = {"base": F.col("base_failed")} | rules()
     judged = judge(with_figures(docs).withColumn("base_failed", base_failed()), tests, ["base", *order])
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
