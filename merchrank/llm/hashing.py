@@ -43,6 +43,11 @@ class Prefixes:
         return mixed((self.sums[ends] - self.sums[starts]) * self.back[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words from ``starts`` to ``ends``, A-Z taken as lower case."""
+    return Prefixes(data, _LOWER).hashes(starts, ends)
+
+
 def raw(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of an Arrow array of texts, one after the other, and the
     offsets of the texts; NULL is empty."""
@@ -80,7 +85,7 @@ def word_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
     edge[offsets] = True
     starts = np.flatnonzero(~gap[1:-1] & (gap[:-2] | edge[:-1]))
     ends = np.flatnonzero(~gap[1:-1] & (gap[2:] | edge[1:])) + 1
-    words = Prefixes(data, _LOWER).hashes(starts, ends)
+    words = word_hashes(data, starts, ends)
     first = np.searchsorted(starts, offsets)
     runs = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for i in range(width):
