@@ -1,19 +1,22 @@
 """Phrases whose words stand together more often than they stand apart.
 
 Frequent phrases are found as in Toivonen's sampling method.  A sample proposes
-phrases.  One pass over all texts then counts them and their border: all other
-phrases whose parts are proposed ones.  If a phrase of the border turns out to be
-frequent, more phrases may be, so another pass counts the border beyond it, until
-nothing new is found.  The sample only saves passes; what comes out is exact.
-
-Passes count hashes of phrases.  Known phrases are looked up in a bitmap of fixed
-size, which may take others for known: those are counted without need, but none
-is missed.  A last pass counts what is left by its text.
+words and pairs.  One pass over all texts then counts them and their border: all
+phrases whose words, or from three words on whose pairs, are proposed ones.  If a
+word or pair turns out to be frequent that wasn't proposed, more phrases may be, so
+another pass counts the border beyond it, until nothing new is found.  The sample
+only saves passes; what comes out is exact.
+
+Passes count hashes of phrases, so phrases of equal hash are counted together.
+Known phrases are looked up in a bitmap of fixed size, which may take others for
+known.  Both only let too many through.  A last pass counts what is left by text.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from math import sqrt
@@ -34,9 +37,10 @@ SHARE = 80              # percent of its occurrences in one longer phrase: it is
 TOP = 2_000             # phrases to return for each language
 SAMPLED = 4             # one document in so many is in the sample
 NO_LANG = "und"
+KEY_BITS = 42           # of a phrase's hash, its length included
 FILTER_BITS = 26        # the bitmap has 2 to the power of this
-HELD = 4_000_000        # hashes that a task holds before it adds them up
-BLOCK = 1 << 21         # bytes of text looked at together
+HELD = 1_000_000        # phrases that a task takes in before it hands on their counts
+BLOCK = 1 << 18         # bytes of text looked at together
 SEPARATOR = re.compile(rb"[.,;:!?\x0A-\x0D]")
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 32]] = 1
@@ -50,13 +54,13 @@ class Bitmap:
         self.words = np.zeros(1 << (FILTER_BITS - 6), np.int64) if words is None else words
 
     def has(self, keys: np.ndarray) -> np.ndarray:
-        at = keys >> np.uint64(64 - FILTER_BITS)
+        at = keys >> np.uint64(KEY_BITS - FILTER_BITS)
         return (self.words.view(np.uint8)[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
     def plus(self, phrases: DataFrame) -> Bitmap:
         """With the ``key`` of all phrases; at most one row for each word of the
         bitmap comes to the driver."""
-        place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+        place = F.shiftright("key", KEY_BITS - FILTER_BITS)
         rows = (phrases.select(place.alias("place")).groupBy(F.expr("place >> 6").alias("at"))
                 .agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow())
         words = self.words.copy()
@@ -64,6 +68,10 @@ class Bitmap:
         return Bitmap(words)
 
 
+def _key(full: np.ndarray, n: int) -> np.ndarray:
+    return full >> np.uint64(64 - KEY_BITS) & ~np.uint64(3) | np.uint64(n - 1)
+
+
 class Words:
     """The words of some texts, and their phrases as hashes that end in the
     number of words less one.
@@ -88,37 +96,78 @@ class Words:
 
     def whole(self, n: int) -> np.ndarray:
         """For each word, whether a phrase of n words starts there."""
-        return self.piece[:len(self.piece) - n + 1] == self.piece[n - 1:]
+        return self.piece[:max(len(self.piece) - n + 1, 0)] == self.piece[n - 1:]
 
-    def keys(self, at: np.ndarray, n: int) -> np.ndarray:
+    def full(self, at: np.ndarray, n: int) -> np.ndarray:
+        """The whole hashes of the phrases of n words that start at ``at``."""
         found = self.hashes[at]
         for i in range(1, n):
             found = mixed(found) + self.hashes[at + i]
-        return mixed(found + self.salt[at]) & ~np.uint64(3) | np.uint64(n - 1)
+        return mixed(found + self.salt[at] + np.uint64(n))
 
-    def border(self, known: Bitmap, before: Bitmap | None, longest: int) -> Iterator[np.ndarray]:
-        """The hashes of all phrases with known parts, unless their parts were
-        known ``before``; single words have no parts."""
+    def keys(self, at: np.ndarray, n: int) -> np.ndarray:
+        return _key(self.full(at, n), n)
+
+    def bordered(self, known: Bitmap, longest: int) -> list[np.ndarray]:
+        """For each length from 2 on, where phrases stand whose words are known,
+        from 3 on also their pairs."""
         every = np.arange(len(self.starts))
-        keys = self.keys(every, 1)
+        word = known.has(self.keys(every, 1))
+        found = [self.whole(2) & word[:-1] & word[1:]]
+        pair = np.zeros(len(found[0]), bool)
+        at = np.flatnonzero(found[0])
+        pair[at] = known.has(self.keys(at, 2))
+        for n in range(3, longest + 1):
+            run = self.whole(n)
+            for i in range(n - 1):
+                run = run & pair[i:i + len(run)]
+            found.append(run)
+        return found[:longest - 1]
+
+    def border(self, known: Bitmap, before: Bitmap | None, longest: int) -> Iterator[np.ndarray]:
+        """The hashes of the phrases to count: those with known parts, unless
+        these were known ``before``.  Single words have no parts."""
         if before is None:
-            yield keys
-        new = known.has(keys)
-        old = before.has(keys) if before else np.zeros(len(keys), bool)
-        for n in range(2, min(longest, len(every)) + 1):
-            wanted = self.whole(n) & new[:-1] & new[1:]
-            done = wanted & old[:-1] & old[1:]
-            at = np.flatnonzero(wanted)
-            keys = self.keys(at, n)
-            yield keys[~done[at]]
-            new, old = np.zeros(len(wanted), bool), np.zeros(len(wanted), bool)
-            new[at] = known.has(keys)
-            if before:
-                old[at] = before.has(keys) & done[at]
-
-    def text(self, at: int, n: int) -> str:
+            yield self.keys(np.arange(len(self.starts)), 1)
+        old = self.bordered(before, longest) if before else [False] * longest
+        for n, (now, done) in enumerate(zip(self.bordered(known, longest), old), 2):
+            yield self.keys(np.flatnonzero(now & ~np.asarray(done)), n)
+
+    def text(self, at: int, n: int) -> bytes:
         phrase = self.data[self.starts[at]:self.ends[at + n - 1]].tobytes()
-        return b" ".join(phrase.lower().split()).decode()
+        return b" ".join(phrase.lower().split())
+
+
+class Tally:
+    """Counts of phrases with their language and text, held in little memory."""
+
+    def __init__(self):
+        self.place: dict[int, int] = {}
+        self.held = 0
+        self.n, self.lang, self.ends, self.text = array("q"), [], array("q", [0]), bytearray()
+
+    def add(self, words: Words, at: np.ndarray, n: int, found: Bitmap) -> None:
+        """The phrases of n words at ``at``, if they were found frequent."""
+        full = words.full(at, n)
+        hit = found.has(_key(full, n))
+        self.held += np.count_nonzero(hit)
+        hashes, first, times = np.unique(full[hit], return_index=True, return_counts=True)
+        for key, i, more in zip(hashes.tolist(), at[hit][first].tolist(), times.tolist()):
+            place = self.place.setdefault(key, len(self.n))
+            if place < len(self.n):
+                self.n[place] += more
+                continue
+            self.n.append(more)
+            self.lang.append(words.langs[words.doc[i]])
+            self.text += words.text(i, n)
+            self.ends.append(len(self.text))
+
+    def rows(self) -> pa.RecordBatch:
+        phrases = pa.LargeStringArray.from_buffers(
+            len(self.n), pa.py_buffer(self.ends), pa.py_buffer(self.text))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(self.lang, pa.string()), phrases.cast(pa.string()), pa.array(self.n, pa.int64())],
+            ["lang", "phrase", "n"])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
@@ -166,16 +215,14 @@ def frequent(docs: DataFrame, least: int, known: Bitmap, before: Bitmap | None =
 
 
 def proposed(docs: DataFrame, least: int = LEAST, sampled: int = SAMPLED) -> Bitmap:
-    """Phrases that are frequent in a sample of the documents.  The sample asks
+    """Words and pairs that are frequent in a sample of the documents.  The sample asks
     for two standard deviations less than its share of ``least``, so that few
-    frequent phrases are missed."""
+    frequent ones are missed."""
     share = least / sampled
     least = max(2, round(share - 2 * sqrt(share)))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sampled)) == 0)
-    known, before = Bitmap(), None
-    for n in range(1, LONGEST):
-        known, before = known.plus(frequent(sample, least, known, before, n)), known
-    return known
+    words = Bitmap().plus(frequent(sample, least, Bitmap(), longest=1))
+    return words.plus(frequent(sample, least, words, Bitmap(), longest=2))
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -191,37 +238,24 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     while before is None or (known.words != before.words).any():
         fresh = frequent(docs, least, known, before)
         found = found.plus(fresh)
-        parts = fresh.where(F.col("key").bitwiseAND(F.lit(3)) < LONGEST - 1)
+        parts = fresh.where(F.col("key").bitwiseAND(F.lit(3)) < 2)
         known, before = known.plus(parts), known
 
-    def written(texts: dict, held: list[np.ndarray], sizes: dict) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        rows = [(*texts[k], c) for k, c in zip(keys.tolist(), n.tolist())]
-        rows += [(lang, None, c) for lang, c in sizes.items()]
-        columns = list(zip(*rows)) or [[], [], []]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))],
-            ["lang", "phrase", "n"])
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, held, size, sizes = {}, [np.zeros(0, np.uint64)], 0, {}
+        tally, sizes = Tally(), Counter()
         for words in _blocks(batches):
-            for doc, n in enumerate(np.bincount(words.doc, minlength=len(words.langs)).tolist()):
-                sizes[words.langs[doc]] = sizes.get(words.langs[doc], 0) + n
-            for n in range(1, min(LONGEST, len(words.starts)) + 1):
-                at = np.flatnonzero(words.whole(n))
-                keys = words.keys(at, n)
-                hit = found.has(keys)
-                at, keys = at[hit], keys[hit]
-                held.append(keys)
-                size += len(keys)
-                for key, i in zip(*[a.tolist() for a in np.unique(keys, return_index=True)]):
-                    if key not in texts:
-                        texts[key] = words.langs[words.doc[at[i]]], words.text(at[i], n)
-            if size >= HELD:
-                yield written(texts, held, sizes)
-                texts, held, size, sizes = {}, [np.zeros(0, np.uint64)], 0, {}
-        yield written(texts, held, sizes)
+            for lang, n in zip(words.langs, np.bincount(words.doc, minlength=len(words.langs)).tolist()):
+                sizes[lang] += n
+            tally.add(words, np.arange(len(words.starts)), 1, found)
+            for n, there in enumerate(words.bordered(known, LONGEST), 2):
+                tally.add(words, np.flatnonzero(there), n, found)
+            if tally.held >= HELD:
+                yield tally.rows()
+                tally = Tally()
+        yield tally.rows()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(sizes), pa.string()), pa.nulls(len(sizes), pa.string()),
+             pa.array(list(sizes.values()), pa.int64())], ["lang", "phrase", "n"])
 
     return stored(docs.mapInArrow(write, "lang string, phrase string, n long")
                   .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
