@@ -183,6 +183,27 @@ def test_nearest_donor_matches_brute_force_random(spark):
         assert got[k] == best[0]
 
 
+def test_nearest_donor_in_crowds_and_far_away(spark):
+    """Donors crowd in two small places; targets stand inside, between and far off."""
+    import random
+    rnd = random.Random(9)
+    donors = [(i, c + rnd.gauss(0, 1e-4), c + rnd.gauss(0, 1e-4)) for i in range(400) for c in [(i % 2) * 5.0]]
+    donors += [(900, 5.0, 5.0), (800, 5.0, 5.0), (901, None, 1.0)]
+    targets = [(i, rnd.uniform(-50, 60), rnd.uniform(-9, 9)) for i in range(100)]
+    targets += [(100 + i, 5 + rnd.gauss(0, 1e-4), 5.0) for i in range(50)] + [(150, 5.0, 5.0)]
+    got = nearest_donor(spark.createDataFrame(targets, "k int, x double, y double"),
+                        spark.createDataFrame(donors, "k int, x double, y double"), "k", "x", "y")
+    want = {k: min((((x - d[1]) ** 2 + (y - d[2]) ** 2, d[0]) for d in donors if d[1] is not None))
+            for k, x, y in targets}
+    found = {r.k: r for r in got.collect()}
+    assert {k: r.donor_key for k, r in found.items()} == {k: w[1] for k, w in want.items()}
+    assert all(abs(found[k].distance - w[0] ** 0.5) < 1e-9 for k, w in want.items())
+    nobody = spark.createDataFrame([], "k int, x double, y double")
+    some = spark.createDataFrame(targets, "k int, x double, y double")
+    assert nearest_donor(some, nobody, "k", "x", "y").collect() == []
+    assert nearest_donor(nobody, some, "k", "x", "y").collect() == []
+
+
 def test_missing_values_counts_nan_for_floats(spark):
     df = spark.createDataFrame([(1.0, "a"), (None, ""), (float("nan"), None)],
                                "x double, s string")
