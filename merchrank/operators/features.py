@@ -206,6 +206,22 @@ def order_level_features(enriched: DataFrame, profile: DataFrame, ratios: DataFr
         cal["is_weekend"].alias("is_weekend"), *carry)
 
 
+def consumer_history(orders: DataFrame, labels: DataFrame, consumers: DataFrame,
+                     postcode_info: DataFrame) -> DataFrame:
+    """What is known of each consumer from the given orders and labels alone:
+    spending, its relation to local income, and the mean label of the postcode.
+
+    There is a row for every consumer with an order or a postcode; what can't be
+    told is NULL.  Leave out what came after a day to see consumers as of that day.
+    """
+    profile = consumer_spend_profile(orders)
+    ratios = consumer_income_ratios(profile, consumers, postcode_info)
+    local = consumer_home(consumers).join(postcode_label_means(labels, consumers), "postcode", "left")
+    return (profile.select("consumer_id", "max_value", "stddev_value")
+            .join(local.select("consumer_id", "postcode_mean"), "consumer_id", "full")
+            .join(ratios.select("consumer_id", "max_over_mean", "max_over_median"), "consumer_id", "left"))
+
+
 def merchant_order_features(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per order for the merchant model: level, rate, calendar,
     value, the amount z-score and the monthly volume z-score.  ``carry`` names
