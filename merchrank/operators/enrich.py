@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from merchrank.operators.cleaning import filter_min_amount
@@ -36,6 +36,26 @@ def attach_merchants(df: DataFrame, merchants: DataFrame,
     return df.join(merchants.select("merchant_abn", *cols), "merchant_abn", "inner")
 
 
+def priced_orders(curated: DataFrame, merchants: DataFrame, floor: float = 1.0,
+                  before: Observation | None = None, after: Observation | None = None) -> DataFrame:
+    """Curated orders above the amount floor with the attributes of their
+    merchant.  The observations count the orders around the merchant join, as
+    ``num_rows``, while whatever is made of them is written."""
+    paid = filter_min_amount(curated, floor)
+    if before:
+        paid = paid.observe(before, F.count(F.lit(1)).alias("num_rows"))
+    orders = attach_merchants(paid, merchants)
+    return orders.observe(after, F.count(F.lit(1)).alias("num_rows")) if after else orders
+
+
+def with_daily_labels(orders: DataFrame, consumer_labels: DataFrame,
+                      merchant_labels: DataFrame) -> DataFrame:
+    """Orders with their consumer and merchant daily labels, or NULL."""
+    labelled = attach_daily_labels(orders, merchant_labels, "merchant_abn", "merchant_fp")
+    labelled = attach_daily_labels(labelled, consumer_labels, "consumer_id", "consumer_fp")
+    return labelled.select(*ENRICHED_COLUMNS)
+
+
 def enrich_transactions(curated: DataFrame, consumer_labels: DataFrame,
                         merchant_labels: DataFrame, merchants: DataFrame,
                         floor: float = 1.0) -> DataFrame:
@@ -45,10 +65,4 @@ def enrich_transactions(curated: DataFrame, consumer_labels: DataFrame,
     The merchant join comes first: it is the only join that removes rows,
     so the label joins shuffle fewer of them.
     """
-    kept = filter_min_amount(curated, floor)
-    with_merchant = attach_merchants(kept, merchants)
-    labelled = attach_daily_labels(with_merchant, merchant_labels,
-                                   "merchant_abn", "merchant_fp")
-    labelled = attach_daily_labels(labelled, consumer_labels,
-                                   "consumer_id", "consumer_fp")
-    return labelled.select(*ENRICHED_COLUMNS)
+    return with_daily_labels(priced_orders(curated, merchants, floor), consumer_labels, merchant_labels)

@@ -11,7 +11,7 @@ Every job reads whole tables; none samples, caps or filters by id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from merchrank.operators import (
@@ -19,8 +19,9 @@ from merchrank.operators import (
 from merchrank.operators.ranking import top_k
 from merchrank.plans.pipeline import RankingJob
 from merchrank.plans.project import Project
-from merchrank.session import run_folder, stored
-from merchrank.sources.tables import publish, publish_counts, publish_delimited, read_raw
+from merchrank.session import run_folder
+from merchrank.sources.tables import (
+    publish, publish_counts, publish_delimited, publish_numbers, read_raw)
 from merchrank.streaming.orders import read_curated, read_panel, run_order_stream
 
 
@@ -72,17 +73,18 @@ def curate_merchant_labels(spark: SparkSession, base: str,
 def enrich_transactions(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Curated orders above the floor with daily labels and merchant data.
     Row counts around the joins are written beside the table; the label joins
-    come last and must keep the count."""
+    come last and must keep the count.  The counts are taken while the table is
+    written; tasks that run twice, after a loss, count twice in the first two."""
     folder = out_dir or run_folder(spark, "enrich_transactions")
     p = Project(spark, base)
-    curated = stored(p.curated, "transactions")
-    enriched = publish(enrich.enrich_transactions(curated, p.consumer_labels, p.merchant_labels,
-                                                  p.merchants), f"{folder}/enriched_transactions")
-    paid = cleaning.filter_min_amount(curated)
-    publish_counts(spark, f"{folder}/enriched_transactions_counts", {
-        "orders above the floor": paid,
-        "after the merchant join": cleaning.keep_known(paid, p.merchants, "merchant_abn"),
-        "after the label joins": enriched})
+    paid, known = Observation("paid"), Observation("known")
+    enriched = publish(enrich.with_daily_labels(
+        enrich.priced_orders(p.curated, p.merchants, before=paid, after=known),
+        p.consumer_labels, p.merchant_labels), f"{folder}/enriched_transactions")
+    publish_numbers(spark, f"{folder}/enriched_transactions_counts", {
+        "orders above the floor": paid.get["num_rows"],
+        "after the merchant join": known.get["num_rows"],
+        "after the label joins": enriched.count()})
     return enriched
 
 

@@ -114,13 +114,20 @@ def publish_delimited(df: DataFrame, path: str) -> DataFrame:
 
 
 def publish_counts(spark: SparkSession, path: str, steps: dict[str, DataFrame]) -> None:
-    """Write and log the row count of each step, in order, as (place, step,
+    """Write and log the row count of each step, in order."""
+    counts = union_all([rows.agg(F.lit(i).alias("place"), F.count("*").alias("n"))
+                        for i, rows in enumerate(steps.values())])
+    found = {row.place: row.n for row in counts.collect()}
+    publish_numbers(spark, path, {step: found[i] for i, step in enumerate(steps)})
+
+
+def publish_numbers(spark: SparkSession, path: str, steps: dict[str, int]) -> None:
+    """Write and log row counts that are known already, as (place, step,
     num_rows)."""
-    counts = union_all([
-        rows.agg(F.lit(i).alias("place"), F.lit(step).alias("step"), F.count("*").alias("num_rows"))
-        for i, (step, rows) in enumerate(steps.items())])
-    for row in publish(counts, path).orderBy("place").collect():
-        log.info("%s: %s %d rows", path, row.step, row.num_rows)
+    rows = [(i, step, n) for i, (step, n) in enumerate(steps.items())]
+    write_table(spark.createDataFrame(rows, "place int, step string, num_rows long"), path)
+    for _, step, n in rows:
+        log.info("%s: %s %d rows", path, step, n)
 
 
 def write_by_segment(df: DataFrame, path: str, segment_col: str = "segments",
