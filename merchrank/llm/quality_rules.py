@@ -8,11 +8,11 @@ first comes the rule that drops the most texts for its time.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchrank.llm.expressions import let
 from merchrank.llm.sampling import lowest
 from merchrank.session import stored
 from merchrank.sources.tables import table_path
@@ -25,11 +25,6 @@ MOST_REPEATED = 50      # percent of words in repeated three-word windows
 SAMPLE_ROWS = 2_000     # texts on which the rules are timed
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def _repeated_words(words: Column) -> Column:
     """Words in three-word windows that stand in the text twice or more."""
     windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i:
@@ -44,10 +39,10 @@ def _repeated_words(words: Column) -> Column:
             return F.transform(F.filter(placed, lambda p, i: same(p, i - 1) | same(p, i + 1)),
                                lambda p: p["i"])
 
-        return _let(_let(placed, twice), lambda first: F.size(F.array_union(first, F.array_union(
+        return let(let(placed, twice), lambda first: F.size(F.array_union(first, F.array_union(
             F.transform(first, lambda i: i + 1), F.transform(first, lambda i: i + 2)))))
 
-    return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w))
+    return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w))
                 .otherwise(F.lit(0)))
 
 
@@ -60,9 +55,9 @@ def with_figures(docs: DataFrame) -> DataFrame:
     Columns that have these names already are replaced.
     """
     text = F.coalesce("text", F.lit(""))
-    words = _let(F.array_remove(F.split(text, SPACE + "+"), ""), lambda w: F.struct(
+    words = let(F.array_remove(F.split(text, SPACE + "+"), ""), lambda w: F.struct(
         F.size(w).alias("all"), _repeated_words(w).alias("repeated")))
-    lines = _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), lambda lines: F.struct(
+    lines = let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), lambda lines: F.struct(
         F.size(lines).alias("all"), (F.size(lines) - F.size(F.array_distinct(lines))).alias("repeated")))
     counted = docs.withColumns({"__words": words, "__lines": lines})
     return counted.withColumns({name: value.cast("long") for name, value in {

@@ -14,6 +14,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchrank.llm.expressions import let, scan
+from merchrank.llm.sampling import lowest
 from merchrank.sources.tables import table_path
 
 ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
@@ -28,6 +30,9 @@ MASK = "[SECRET]"
 SAMPLE_ROWS = 2_000     # documents whose words and names serve as ordinary strings
 MIN_RATIO = 1.5         # mean log-likelihood ratio per character pair
 
+SPAN = "struct<start:int,kind:int,end:int>"
+BLOCK = 1_024           # characters of a text that are counted through to find a place
+
 # Letters count by themselves, digits as one class, all other signs as another.
 _CLASSES = {c: i for i, c in enumerate(string.ascii_letters)}
 _WIDTH = len(_CLASSES) + 2
@@ -41,19 +46,19 @@ def _class_of(char: Column) -> Column:
     return F.get(codes, F.ascii(char))
 
 
-def _pair(text: Column, i: Column) -> Column:
-    return (_class_of(F.substring(text, i, F.lit(1))) * _WIDTH
-            + _class_of(F.substring(text, i + 1, F.lit(1))))
+def _pairs(text: Column) -> Column:
+    """The classes of every two neighbouring characters, as one number each."""
+    return let(F.transform(F.split(text, ""), _class_of), lambda classes: F.transform(
+        F.slice(classes, 1, F.greatest(F.size(classes) - 1, F.lit(0))),
+        lambda c, i: c * _WIDTH + F.get(classes, i + 1)))
 
 
 def learn_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each pair of character classes, learnt from rows
     of (sample ASCII string, random boolean)."""
     pairs = (samples.where(F.length("sample") > 1)
-             .select("random", "sample", F.explode(
-                 F.sequence(F.lit(1), F.length("sample") - 1)).alias("i"))
-             .groupBy("random", _pair(F.col("sample"), F.col("i")).alias("pair"))
-             .count().collect())
+             .select("random", F.explode(_pairs(F.col("sample"))).alias("pair"))
+             .groupBy("random", "pair").count().collect())
     counts = {r: [1.0] * _WIDTH ** 2 for r in (False, True)}
     for row in pairs:
         counts[row.random][row.pair] += row["count"]
@@ -73,12 +78,10 @@ def labelled_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFra
     Runs of one character are ordinary too.  Random ones are digests of the same
     words, written as keys usually are.
     """
-    rows = docs.select("text", F.xxhash64("doc_id").alias("hash")).where(
-        F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    bound = rows.select("hash").orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
+    rows = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
     fixed = "|".join((ASSIGN, ACCESS.replace("+", "{16,}"), HEX.replace("+", "{24,}")))
     text = F.regexp_replace("text", fixed, " ")
-    found = (rows.where(F.col("hash") <= F.lit(bound)).select(F.explode(F.concat(
+    found = (lowest(rows, F.col("doc_id"), sample_rows).select(F.explode(F.concat(
         F.regexp_extract_all(text, F.lit(r"\b([A-Za-z]{2,}) ([A-Za-z]{2,})\b"), F.lit(0)),
         F.regexp_extract_all(text, F.lit(CANDIDATE.replace("20", "2")), F.lit(0)))).alias("words"))
         .distinct())
@@ -107,8 +110,7 @@ def labelled_samples(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFra
 def likelihood_ratio(text: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio per character pair of an ASCII string."""
     table = F.split(F.lit(",".join(map(str, ratios))), ",").cast("array<double>")
-    total = F.aggregate(F.sequence(F.lit(1), F.length(text) - 1), F.lit(0.0),
-                        lambda sum_, i: sum_ + F.get(table, _pair(text, i)))
+    total = F.aggregate(_pairs(text), F.lit(0.0), lambda sum_, pair: sum_ + F.get(table, pair))
     return total / (F.length(text) - 1)
 
 
@@ -120,19 +122,15 @@ def _matches(text: Column, pattern: str, kind: int, keep) -> Column:
     """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
+    none = F.array().cast(f"array<{SPAN}>")
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["match"])
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + F.length(piece["gap"])
+        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
-        return F.when(piece["match"].isNull(), done).otherwise(F.struct(
-            end.alias("at"), F.when(keep(piece["match"]), F.concat(done["spans"], span))
-            .otherwise(done["spans"]).alias("spans")))
+        return end, F.when(piece["match"].isNotNull() & keep(piece["match"]), span).otherwise(none)
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step,
-                        lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), let(pieces, lambda pieces: scan(pieces, F.lit(0), step, SPAN))).otherwise(none)
 
 
 def with_spans(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) -> DataFrame:
@@ -152,10 +150,29 @@ def with_spans(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATI
         _matches(text, HEX.replace("+", "{24,}"), 2, lambda m: F.lit(True))))
     more = _matches(text, CANDIDATE, 3, lambda m: likelihood_ratio(m, ratios) >= min_ratio)
     found = docs.withColumns({"base": base, "__more": more})
-    alone = F.filter("__more", lambda s: ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     return found.withColumn("spans", F.when(F.size("__more") == 0, F.col("base")).otherwise(
-        F.array_sort(F.concat("base", alone)))).drop("__more")
+        _apart(F.sort_array(F.concat("base", "__more"))))).drop("__more")
+
+
+def _apart(spans: Column) -> Column:
+    """The sorted spans without those random ones that touch a fixed pattern's.
+    One way along the spans finds those that begin too early, the way back those
+    that end too late."""
+    random = len(KINDS) - 1
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def before(end: Column, s: Column) -> tuple[Column, Column]:
+        fixed = s["kind"] < random
+        return (F.when(fixed, F.greatest(end, s["end"])).otherwise(end),
+                F.when(fixed | (s["start"] >= end), F.array(s)).otherwise(none))
+
+    def after(start: Column, s: Column) -> tuple[Column, Column]:
+        fixed = s["kind"] < random
+        return (F.when(fixed, s["start"]).otherwise(start),
+                F.when(fixed | (s["end"] <= start), F.array(s)).otherwise(none))
+
+    ahead = let(spans, lambda spans: scan(spans, F.lit(0), before, SPAN))
+    return F.reverse(let(F.reverse(ahead), lambda spans: scan(spans, F.lit(2 ** 31 - 1), after, SPAN)))
 
 
 def _written(spans: str) -> Column:
@@ -171,17 +188,23 @@ def redact(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO,
     found = with_spans(docs.select(F.struct("*").alias("row"), "text"), ratios, min_ratio)
     text = F.col("text")
 
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.concat(done["parts"], F.when(span["start"] >= done["at"], F.array(kept, F.lit(mask)))
-                     .otherwise(F.array().cast("array<string>"))).alias("parts"))
-
-    masked = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step,
-        lambda done: F.concat(F.array_join(done["parts"], ""),
-                              F.substring(text, done["at"] + 1, F.length(text))))
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, found by the blocks it lies in."""
+        first = F.floor(start / BLOCK).cast("int")
+        there = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(there, ""), start - first * BLOCK + 1, end - start)
+
+    def pieces(blocks: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            kept = F.when(span["start"] >= at, F.array(between(blocks, at, span["start"]), F.lit(mask)))
+            return F.greatest(at, span["end"]), kept.otherwise(F.array().cast("array<string>"))
+
+        end = F.struct(F.length(text).alias("start"), F.lit(0).alias("kind"), F.length(text).alias("end"))
+        return let(F.concat("spans", F.array(end)), lambda spans: scan(spans, F.lit(0), step, "string"))
+
+    # The end of the text counts as a last span, whose mask goes again.
+    masked = F.array_join(let(let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), pieces),
+                              lambda parts: F.slice(parts, 1, F.size(parts) - 1)), "")
     some = F.size("spans") > 0
     row = F.col("row").withField("text", F.when(some, masked).otherwise(text))
     if "n_chars" in docs.columns:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -213,6 +214,24 @@ def test_ordinary_strings_stay_unmasked(spark, small_dir):
     assert secret_scan.redact(docs, ratios).where("text = 'see [SECRET] here'").count() == len(keys)
 
 
+def test_long_secrets_take_time_by_their_length(spark, small_dir):
+    """Made up for the test: an embedded file and a long list of checksums."""
+    rng = random.Random(3)
+    file = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=1_000_000))
+    sums = [f"{rng.getrandbits(128):032x}" for _ in range(50_000)]
+    ratios = secret_scan.learn_ratios(secret_scan.labelled_samples(
+        spark.read.parquet(f"{small_dir}/documents.parquet")))
+    for text, masked, spans in (
+            (f"see {file} here", "see [SECRET] here", 1),
+            ("\n".join(f"é {s} ok" for s in sums), "\n".join(["é [SECRET] ok"] * 50_000), 50_000)):
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        start = time.perf_counter()
+        found = secret_scan.with_spans(docs, ratios).select("spans").first().spans
+        assert secret_scan.redact(docs, ratios).first().text == masked
+        assert time.perf_counter() - start < 20
+        assert len(found) == spans and all(text[s.start - 1] == " " == text[s.end] for s in found)
+
+
 def test_masking_secrets(spark):
     # Made up for the test: no such password exists.
     docs = spark.createDataFrame(
