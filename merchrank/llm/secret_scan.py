@@ -130,7 +130,8 @@ def _matches(text: Column, pattern: str, kind: int, keep) -> Column:
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
         return end, F.when(piece["match"].isNotNull() & keep(piece["match"]), span).otherwise(none)
 
-    return F.when(text.rlike(pattern), let(pieces, lambda pieces: scan(pieces, F.lit(0), step, SPAN))).otherwise(none)
+    found = let(pieces, lambda pieces: scan(pieces, F.lit(0), step, SPAN))
+    return F.when(text.rlike(pattern), found).otherwise(none)
 
 
 def with_spans(docs: DataFrame, ratios: list[float], min_ratio: float = MIN_RATIO) -> DataFrame:
