@@ -103,13 +103,15 @@ def trailing_order_counts(orders: DataFrame, key: str = "consumer_id",
     return orders.join(rolled, [key, "order_datetime"])
 
 
-def order_amount_zscore(enriched: DataFrame) -> DataFrame:
+def order_amount_zscore(enriched: DataFrame,
+                        keep: tuple[str, ...] = ("order_id", "merchant_abn", "dollar_value")) -> DataFrame:
     """Each order's value against its merchant's mean, in merchant sample
-    standard deviations; 0 when the spread is NULL or 0."""
+    standard deviations, beside the columns ``keep``; 0 when the spread is NULL
+    or 0."""
     stats = enriched.groupBy("merchant_abn").agg(
         F.avg("dollar_value").alias("__m"), F.stddev_samp("dollar_value").alias("__s"))
     return enriched.join(stats, "merchant_abn").select(
-        "order_id", "merchant_abn", "dollar_value",
+        *keep,
         zscore_or_zero("dollar_value", "__m", "__s").alias("std_diff_dollar_value"))
 
 

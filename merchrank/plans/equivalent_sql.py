@@ -652,3 +652,59 @@ SELECT bin, lo + (bin - 1) * span / 20.0 AS lower, lo + (bin - 1) * span / 20.0
        count(*) AS consumers, avg(y) AS mean_label
 FROM binned GROUP BY bin, lo, span
 """)
+
+# Buyers -----------------------------------------------------------------------
+
+_HOME_INCOME = INCOME_RATIOS_SQL[:INCOME_RATIOS_SQL.rindex("SELECT s.consumer_id")].rstrip()
+
+SUSPICIOUS_ORDERS_SQL = _HOME_INCOME + """,
+value_stats AS (SELECT merchant_abn, avg(dollar_value) AS m, stddev_samp(dollar_value) AS s
+                FROM enriched GROUP BY merchant_abn),
+judged AS (
+  SELECT e.order_id, e.consumer_id, e.merchant_abn, e.order_datetime, e.dollar_value,
+    CASE WHEN v.s IS NULL OR v.s = 0 THEN 0.0 ELSE (e.dollar_value - v.m) / v.s END
+      AS std_diff_dollar_value,
+    (SELECT sum(y.dollar_value) FROM enriched y WHERE y.consumer_id = e.consumer_id
+       AND y.order_datetime BETWEEN e.order_datetime - 364 AND e.order_datetime)
+      / nullif(p.median_income, 0) AS income_share
+  FROM enriched e JOIN value_stats v ON e.merchant_abn = v.merchant_abn
+  LEFT JOIN home h ON e.consumer_id = h.consumer_id
+  LEFT JOIN postcode_info p ON h.postcode = p.postcode)
+SELECT *, abs(std_diff_dollar_value) > 2 AS unusual_amount,
+  coalesce(income_share > 0.7, false) AS over_income
+FROM judged WHERE abs(std_diff_dollar_value) > 2 OR income_share > 0.7
+"""
+SEGMENT_PROFILE_SQL = (
+    _with(BASE_CTES, SEGMENT_CTES, _CONSUMERS, _POSTCODES) + ", rates AS (" + STATE_RATES_SQL + """),
+home AS (
+  SELECT consumer_id, postcode, state FROM consumers
+  WHERE postcode IS NOT NULL AND consumer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY consumer_id ORDER BY postcode, state NULLS LAST) = 1),
+bought AS (
+  SELECT g.segments, coalesce(h.state, 'unknown') AS state, e.consumer_id, e.dollar_value,
+    e.consumer_fp, p.median_income
+  FROM enriched e JOIN segmented g ON e.merchant_abn = g.merchant_abn AND g.segments IS NOT NULL
+  LEFT JOIN home h ON e.consumer_id = h.consumer_id
+  LEFT JOIN postcode_info p ON h.postcode = p.postcode),
+incomes AS (
+  SELECT segments, state, avg(median_income) AS mean_income
+  FROM (SELECT DISTINCT segments, state, consumer_id, median_income FROM bought) GROUP BY ALL)
+SELECT b.segments, b.state, count(DISTINCT b.consumer_id) AS consumers, count(*) AS orders,
+  sum(b.dollar_value) AS revenue, avg(b.consumer_fp) AS mean_consumer_fp,
+  any_value(i.mean_income) AS mean_income, any_value(r.victimisation_rate) AS victimisation_rate
+FROM bought b JOIN incomes i ON b.segments = i.segments AND b.state = i.state
+LEFT JOIN rates r ON b.state = r.state
+GROUP BY b.segments, b.state
+""")
+PORTFOLIO_OVERLAP_SQL = _PANEL + """, bought AS (
+  SELECT DISTINCT e.merchant_abn, e.consumer_id FROM enriched e
+  JOIN ranking r ON e.merchant_abn = r.merchant_abn AND r.segment_rank <= 20),
+sizes AS (SELECT merchant_abn, count(*) AS buyers FROM bought GROUP BY merchant_abn),
+pairs AS (
+  SELECT a.merchant_abn AS merchant_a, b.merchant_abn AS merchant_b, count(*) AS shared_buyers
+  FROM bought a JOIN bought b ON a.consumer_id = b.consumer_id AND a.merchant_abn < b.merchant_abn
+  GROUP BY ALL)
+SELECT merchant_a, merchant_b, a.buyers AS buyers_a, b.buyers AS buyers_b, shared_buyers,
+  shared_buyers / least(a.buyers, b.buyers) AS overlap
+FROM pairs JOIN sizes a ON merchant_a = a.merchant_abn JOIN sizes b ON merchant_b = b.merchant_abn
+"""

@@ -44,13 +44,17 @@ def read_snapshots(spark: SparkSession, paths: list[str],
                    schema: T.StructType | None = None) -> DataFrame:
     """Stack order snapshots delivered as separate folders into one table.
 
-    Spark scans all paths in one relation, so filters and column pruning
-    still reach every file.
+    Each folder is read by itself, as its partition columns may differ from the
+    others'.  Only the columns of ``schema`` are kept; without one, a column
+    that a folder lacks is NULL there.  Filters and column pruning still reach
+    every file.
     """
     if not paths:
         raise ValueError("no snapshot paths given")
-    return read_table(spark, paths[0], schema) if len(paths) == 1 else (
-        (spark.read.schema(schema) if schema is not None else spark.read).parquet(*paths))
+    frames = [read_table(spark, path, schema) for path in paths]
+    if schema is not None:
+        return union_all([df.select(*schema.names) for df in frames])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -60,29 +64,54 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = ",", header: bool = True,
-                   drop_index: bool = False) -> DataFrame:
-    """Delimited text with a declared schema.
-
-    ``drop_index`` drops a leading unnamed index column, as written by tools
-    that export a row index.
+                   drop_index: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Delimited text with a declared schema: (rows, rejects).
+
+    Lines with a wrong number of fields, or with a value that its column's type
+    can't hold, become rejects, a table with the one column ``line``.  A header
+    must name the columns of ``schema``.  ``drop_index`` skips a leading unnamed
+    index column, as written by tools that export a row index; such headers
+    aren't compared.  The text is parsed once and stored, so both tables come
+    from the same reading.
+    """
+    index = [T.StructField("__index", T.StringType())] if drop_index else []
+    whole = T.StructType(index + schema.fields + [T.StructField("__line", T.StringType())])
+    parsed = stored(spark.read.csv(
+        path, schema=whole, sep=sep, header=header, mode="PERMISSIVE",
+        columnNameOfCorruptRecord="__line", enforceSchema=drop_index), "delimited")
+    fits = F.col("__line").isNull()
+    return (parsed.where(fits).select(*schema.names),
+            parsed.where(~fits).select(F.col("__line").alias("line")))
+
+
+def read_lookup(spark: SparkSession, path: str, key: str,
+                columns: list[str] | None = None, renames: dict[str, str] | None = None,
+                schema: T.StructType | None = None, delimited: bool = False,
+                rejects_path: str | None = None) -> DataFrame:
+    """Load a lookup, keep ``columns`` and rename them.
+
+    Each row must have its own ``key``: joins with a repeated key would repeat
+    the rows of the other side.  A missing or repeated key is a ValueError.
+    Lines of a ``delimited`` lookup that don't fit ``schema`` are written to
+    ``rejects_path``; without one, they are a ValueError too.
     """
-    df = spark.read.csv(path, schema=schema, sep=sep, header=header,
-                        mode="PERMISSIVE")
-    if drop_index:
-        df = df.drop(df.columns[0])
-    return df
-
-
-def read_lookup(spark: SparkSession, path: str, columns: list[str],
-                renames: dict[str, str] | None = None,
-                fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
-    """Load a lookup export, keep ``columns`` and rename them."""
-    if fmt == "parquet":
-        df = read_table(spark, path, schema)
+    if delimited:
+        if schema is None:
+            raise ValueError(f"{path}: delimited text needs a schema")
+        rows, rejects = read_delimited(spark, path, schema)
+        if rejects_path:
+            write_table(rejects, rejects_path)
+        elif broken := rejects.head(3):
+            raise ValueError(f"{path}: lines don't fit the schema, such as {[r.line for r in broken]}")
     else:
-        df = spark.read.csv(path, header=True, schema=schema)
-    df = df.select(*columns)
-    return df.withColumnsRenamed(renames) if renames else df
+        rows = read_table(spark, path, schema)
+    wrong = (rows.groupBy(key).agg(F.count("*").alias("n"))
+             .where(F.col(key).isNull() | (F.col("n") > 1)).head(5))
+    if wrong:
+        found = ", ".join("missing" if r[key] is None else f"{r[key]} ({r.n} times)" for r in wrong)
+        raise ValueError(f"{path}: each row needs its own {key}, but found {found}")
+    rows = rows.select(*(columns or rows.columns))
+    return rows.withColumnsRenamed(renames) if renames else rows
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
