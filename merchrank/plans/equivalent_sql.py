@@ -708,3 +708,20 @@ SELECT merchant_a, merchant_b, a.buyers AS buyers_a, b.buyers AS buyers_b, share
   shared_buyers / least(a.buyers, b.buyers) AS overlap
 FROM pairs JOIN sizes a ON merchant_a = a.merchant_abn JOIN sizes b ON merchant_b = b.merchant_abn
 """
+
+# Deliveries -------------------------------------------------------------------
+
+CHANGED_MONTHS_SQL = _BASE + """, arrived AS (
+  SELECT order_id, min(snapshot) AS snapshot FROM purchases GROUP BY order_id),
+added AS (
+  SELECT a.snapshot, strftime(c.order_datetime, '%Y-%m') AS period, count(*) AS n,
+    coalesce(sum(CAST(c.dollar_value AS DECIMAL(18,2))), 0) AS v
+  FROM curated c JOIN arrived a ON c.order_id = a.order_id GROUP BY ALL),
+summed AS (
+  SELECT *, sum(n) OVER w AS orders, sum(v) OVER w AS revenue FROM added
+  WINDOW w AS (PARTITION BY period ORDER BY snapshot))
+SELECT snapshot, period, CAST(orders - n AS BIGINT) AS orders_before,
+  CAST(orders AS BIGINT) AS orders_after,
+  CAST(revenue - v AS DOUBLE) AS revenue_before, CAST(revenue AS DOUBLE) AS revenue_after
+FROM summed
+"""
