@@ -16,6 +16,7 @@ from merchrank.sources.tables import table_path
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+SEEDS = 64          # draws of the extra copies to choose from, for each source
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -56,7 +57,40 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                            F.least("most", F.lit(level) * F.col("weight")).alias("target"))
 
 
-def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 17) -> DataFrame:
+def _rate() -> Column:
+    """Copies per document of a source; 0 for a source of size 0."""
+    return F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+
+
+def _drawn(seed: Column) -> Column:
+    """Whether a row gets one more copy, with a probability equal to the
+    fraction of its source's rate."""
+    toss = F.pmod(F.xxhash64("coin", seed), F.lit(1 << 40)) / float(1 << 40)
+    return toss < _rate() - F.floor(_rate())
+
+
+def _with_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    s = sources.withColumnRenamed("source", "__source")
+    return docs.join(s, docs["source"].eqNullSafe(s["__source"]), "left").drop("__source")
+
+
+def nearest_seeds(docs: DataFrame, targets: DataFrame, seeds: int = SEEDS) -> DataFrame:
+    """Add to targets the seed whose draws bring each source nearest to its
+    target, the smallest of equals.
+
+    The extra copies of a source with few documents, or with one very long
+    text, often miss its target in a single draw.  All draws are totalled in
+    one pass over rows of (source, size, coin), summed before the shuffle.
+    """
+    extra = [F.coalesce(F.sum(F.when(_drawn(F.lit(i)), F.col("size"))), F.lit(0)) for i in range(seeds)]
+    totals = (_with_source(docs, targets).groupBy("source", "source_size", "target")
+              .agg(F.array(*extra).alias("extra")))
+    miss = F.transform("extra", lambda words, i: F.struct(
+        F.abs(F.floor(_rate()) * F.col("source_size") + words - F.col("target")), i.alias("seed")))
+    return totals.select("source", "source_size", "target", F.array_min(miss)["seed"].alias("seed"))
+
+
+def with_copies(docs: DataFrame, sources: DataFrame) -> DataFrame:
     """Add source_size, target and copies to rows of (doc_id, source, size,
     coin, ...): floor(rate) copies, and one more with a probability equal to the
     rate's fraction, where rate = target / source_size.
@@ -64,16 +98,15 @@ def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 17) -> DataFram
     ``coin`` is a hash of the row's content, so reruns and lost executors make
     the same choice.  A source of size 0 is taken 0 times.
     """
-    t = targets.select(F.col("source").alias("__source"), "source_size", "target")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    toss = F.pmod(F.xxhash64("coin", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (docs.join(t, docs["source"].eqNullSafe(t["__source"]), "left").drop("__source")
-            .withColumn("copies", F.floor(rate) + (toss < rate - F.floor(rate)).cast("long")))
+    return (_with_source(docs, sources)
+            .withColumn("copies", F.floor(_rate()) + _drawn(F.col("seed")).cast("long")).drop("seed"))
 
 
-def _sized(docs: DataFrame, *more: str) -> DataFrame:
-    return docs.select("doc_id", "source", *more, word_count(F.col("text")).alias("size"),
-                       F.xxhash64("doc_id", "text").alias("coin"))
+def _sized(docs: DataFrame) -> DataFrame:
+    """The few columns that every choice rests on, stored so that the texts
+    are read for them once."""
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
+                              F.xxhash64("doc_id", "text").alias("coin")), "sizes")
 
 
 def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -83,10 +116,11 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
 
     NULL texts have size 0 and are drawn like any other row of their source.
     """
-    targets = source_targets(_sized(docs).select("source", "size"), weights, max_repeats)
+    sized = _sized(docs)
+    sources = nearest_seeds(sized, source_targets(sized, weights, max_repeats))
     whole = docs.select(F.struct("*").alias("row"), "source", word_count(F.col("text")).alias("size"),
                         F.xxhash64("doc_id", "text").alias("coin"))
-    drawn = with_copies(whole, targets).where(F.col("copies") > 0).select(
+    drawn = with_copies(whole, sources).where(F.col("copies") > 0).select(
         "row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
     return drawn.select("row.*", "copy") if "copy" not in docs.columns else drawn.select("row.*")
 
@@ -95,6 +129,6 @@ def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document the mix takes: doc_id, size,
     source_size, target (of the source) and taken."""
     sized = _sized(spark.read.parquet(table_path(tables, "documents")))
-    drawn = with_copies(sized, source_targets(sized.select("source", "size")))
+    drawn = with_copies(sized, nearest_seeds(sized, source_targets(sized)))
     return drawn.select("doc_id", "size", "source_size", "target",
                         (F.col("size") * F.col("copies")).alias("taken"))

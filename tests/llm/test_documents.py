@@ -292,6 +292,13 @@ def test_mix(spark, tables, rows):
     assert again == got
 
 
+def test_every_source_comes_near_its_target(spark, mid_dir):
+    documents = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    taken = (mixing.mix_documents(spark, mid_dir).join(documents.select("doc_id", "source"), "doc_id")
+             .groupBy("source").agg({"taken": "sum", "target": "max"}).collect())
+    assert len(taken) > 1 and all(abs(r[1] / r[2] - 1) < 0.05 for r in taken)
+
+
 def test_language(spark, small_dir):
     got = language.document_languages(spark, small_dir)
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "lang")
