@@ -3,7 +3,8 @@
 A blocked page is often reachable under other addresses: mirrors, mobile
 hosts, tracking parameters.  Addresses that redirect to each other or name the
 same canonical address form a group, and a block of one of them holds for the
-whole group, unless a rule allows one of its members.
+whole group, unless a rule allows one of its members.  Only links that a page
+declares put addresses into a group, never a likeness of the addresses.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchrank.llm.components import connected_components
+from merchrank.llm.expressions import scan
 from merchrank.sources.tables import table_path
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,8 +30,9 @@ RULES = [
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"""(?i)<link\s[^>]*?rel\s*=\s*["']?canonical\b[^>]*>"""
 HREF = r"""(?i)\shref\s*=\s*["']?([^"'\s>]+)"""
-REFRESH = (r"""(?i)<meta\s[^>]*?http-equiv\s*=\s*["']?refresh\b[^>]*?url\s*=\s*["']?"""
-           r"""([^"'\s>]+)""")
+REFRESH = r"""(?i)<meta\s[^>]*?http-equiv\s*=\s*["']?refresh\b[^>]*>"""
+REFRESH_URL = r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)"""
+AMPERSAND = r"(?i)&(amp|#0*38|#x0*26);"
 
 
 def host_of(url: Column) -> Column:
@@ -54,29 +57,68 @@ def rule_of(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> Co
     return F.coalesce(*fits)
 
 
+def scheme_of(url: Column) -> Column:
+    """What stands before the first '://', with A-Z in lower case."""
+    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), r"^((?s:.*?))://", 1), UPPER, LOWER)
+
+
 def address_key(url: Column) -> Column:
-    """One form for addresses that servers answer alike: no scheme, 'www.' or
-    'm.', tracking parameters, fragment or closing slash."""
-    host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    query = F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1)
-    query = F.regexp_replace(query, r"(^|&)(utm_[^&=]*|ref|gclid|fbclid)(=[^&]*)?(?=&|$)", "")
-    query = F.regexp_replace(query, r"^&", "")
-    path = F.regexp_replace(path_of(url), r"/$", "")
-    return F.when(host != "", F.concat(host, path, F.when(query == "", "").otherwise(
-        F.concat(F.lit("?"), query))))
+    """One form for spellings of the same address: they may differ in the case
+    of the host, in the fragment, and in an empty path, which means '/'.  NULL
+    without a host."""
+    host, path = host_of(url), path_of(url)
+    query = F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1)
+    return F.when(host != "", F.concat(scheme_of(url), F.lit("://"), host,
+                                       F.when(path == "", "/").otherwise(path), query))
+
+
+def without_dots(path: Column) -> Column:
+    """A path that starts with '/', after following its '.' and '..' steps.
+
+    Read from its end, a '..' removes the next step that isn't removed itself.
+    """
+    steps = F.split(F.regexp_replace(path, r"^/|(?<=/\.)$|(?<=/\.\.)$", "/"), "/")
+    none = F.array().cast("array<string>")
+
+    def step(pending: Column, name: Column) -> tuple[Column, Column]:
+        up, stay = name == "..", name == "."
+        return (F.when(up, pending + 1).when(stay | (pending == 0), pending).otherwise(pending - 1),
+                F.when(up | stay | (pending > 0), none).otherwise(F.array(name)))
+
+    kept = scan(F.reverse(F.slice(steps, 2, F.size(steps))), F.lit(0), step, "string")
+    return F.when(F.contains(path, F.lit("/.")), F.concat(
+        F.lit("/"), F.array_join(F.reverse(kept), "/"))).otherwise(path)
+
+
+def linked_address(page: Column, link: Column) -> Column:
+    """The full address of a link as written in the html of ``page``; NULL if
+    it only points into the page or has no host, as mail addresses have none."""
+    link = F.regexp_replace(F.trim(link), AMPERSAND, "&")
+    origin = F.concat(scheme_of(page), F.lit("://"), host_of(page))
+    place = path_of(page)
+    written = F.regexp_extract(link, r"^([^?#]*)", 1)
+    rest = F.substring(link, F.length(written) + 1, F.length(link))
+    path = F.when(written.startswith("/"), written).otherwise(
+        F.concat(F.when(place == "", "/").otherwise(F.regexp_extract(place, r"^((?s:.*)/)", 1)), written))
+    return (F.when((link == "") | link.startswith("#"), None)
+            .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.when(link.contains("://"), link))
+            .when(host_of(page) == "", None)
+            .when(link.startswith("//"), F.concat(scheme_of(page), F.lit(":"), link))
+            .when(link.startswith("?"), F.concat(origin, place, link))
+            .otherwise(F.concat(origin, without_dots(path), rest)))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, other) for each redirect and canonical link that a page's html
-    declares with a full address."""
+    """(url, other) for the redirect and the canonical link that a page's html
+    declares.  Links without a host are completed from the page's address."""
     html = F.col("html")
-    declared = F.array(
-        F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), HREF, 1),
-        F.regexp_extract(html, REFRESH, 1))
+    declared = F.array(F.regexp_extract(F.regexp_extract(html, CANONICAL, 0), HREF, 1),
+                       F.regexp_extract(F.regexp_extract(html, REFRESH, 0), REFRESH_URL, 1))
     # A plain search rules out most pages at once.
     some = html.contains("anonical") | html.contains("CANONICAL") | html.rlike("(?i)http-equiv")
-    return (pages.where(some).select("url", F.explode(declared).alias("other"))
-            .where(F.col("other").contains("://")))
+    return (pages.where(some).select("url", F.explode(declared).alias("link")).where(F.col("link") != "")
+            .select("url", linked_address(F.col("url"), F.col("link")).alias("other"))
+            .where(F.col("other").isNotNull()))
 
 
 def judge(pages: DataFrame, links: DataFrame,

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+from html import escape, unescape
+from urllib.parse import urljoin, urlsplit, urlunsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from merchrank.llm import url_filter, warc
 from merchrank.llm.components import connected_components
@@ -43,12 +47,59 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark, tmp_path):
     pages = [(1, "http://a.org/x", canonical("http://x.net/fr/1"), 0), (2, "http://b.org/x",
              '<meta http-equiv="refresh" content="0; url=http://a.org/x">', 0),
              (3, "http://c.org/x", canonical("http://x.net/fr/2"), 0),
-             (4, "http://www.c.org/x/#part", canonical("http://x.com/ok"), 0), (5, "http://d.org", None, 0)]
+             (4, "http://C.org/x#part", canonical("http://x.com/ok"), 0), (5, "http://d.org", None, 0)]
     spark.createDataFrame(pages, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
     got = {r.page_id: r.verdict for r in url_filter.page_verdicts(spark, str(tmp_path)).collect()}
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
 
 
+@pytest.mark.parametrize("page", ["http://a.org/x/y/z?q#f", "https://A.org", "http://a.org/x/"])
+@pytest.mark.parametrize("link", [
+    "http://b.org/p?a=1&amp;b=2", "/fr/1", "//b.org/q", "?k=1&#38;l=2", "p.html", "../up", "./p/../q/.",
+    "../../../r/..", "/a/./b/../c#part", "p?x=../y", "HTTP://B.org/P"])
+def test_links_are_completed_as_browsers_do(spark, page, link):
+    got = spark.range(1).select(url_filter.address_key(
+        url_filter.linked_address(F.lit(page), F.lit(link)))).first()[0]
+    assert got == spelling(urljoin(page, unescape(link)))
+
+
+def spelling(url: str) -> str:
+    parts = urlsplit(url)
+    return urlunsplit((parts.scheme, parts.netloc.lower(), parts.path or "/", parts.query, ""))
+
+
+def ruled(url: str) -> str | None:
+    host, path = urlsplit(url).netloc.lower(), urlsplit(url).path
+    fits = [(len(h + p), v) for v, h, p in url_filter.RULES
+            if ("." + host).endswith("." + h) and path.startswith(p)]
+    return max(fits)[1] if fits else None
+
+
+def test_random_links_against_brute_force(spark, tmp_path):
+    rng = random.Random(3)
+    hosts = ["a.org", "B.org", "x.net", "ok.com", "c.de"]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(['fr', 'de', 'x'])}/{i}{rng.choice(['', '?k=1&r=2', '#p'])}"
+            for i in range(150)] + ["http://x.net/fr", "http://x.net/fr?ref=7", "http://www.x.net/de/"]
+    pages, group = [], {spelling(u): {spelling(u)} for u in urls}
+    for i, url in enumerate(urls):
+        other = rng.choice(urls[:150])
+        same_host = urlsplit(other).netloc == urlsplit(url).netloc
+        link = other[other.index("/", 8):] if same_host else other
+        html = rng.choice([None, "<p>", f'<link href="{escape(link)}" rel="canonical">',
+                           f"<META content='0; URL={escape(link)}' http-equiv='Refresh'>"])
+        pages.append((i, url, html, 0))
+        if html and html != "<p>":
+            whole = group[spelling(url)] | group[spelling(other)]
+            group |= dict.fromkeys(whole, whole)
+    spark.createDataFrame(pages, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    want = {}
+    for i, url, *_ in pages:
+        near = {ruled(u) for u in group[spelling(url)]}
+        want[i] = ruled(url) or ("block" if "block" in near and "allow" not in near else "allow")
+    assert {r.page_id: r.verdict for r in url_filter.page_verdicts(spark, str(tmp_path)).collect()} == want
+    assert {want[i] for i, url, *_ in pages if not ruled(url)} == {"allow", "block"}
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(i, f"http://h{i % 3}.org/{i}", html, 0) for i, html in enumerate(
         ["<p>é</p>", None, "", "same", "same", "WARC/1.1\r\n\r\n", "same", "x\r\n\r\ny" * 5000])]
