@@ -1,7 +1,8 @@
 """Web archives: writing pages as WARC files, reading them back, and one index
 over all files, ordered by address and time.
 
-A payload that several captures share is stored once; the others refer to it.
+Files are cut by size: none holds over 256 MB of records before compression,
+unless a single record is larger.  A payload that several captures share is stored once; the others refer to it.
 Each file yields a sorted run of index entries.  The runs are dealt to ranges
 of addresses, and in each range a loser tree merges them.
 """
@@ -15,14 +16,16 @@ import io
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from merchrank.session import run_folder, stored
 from merchrank.sources.tables import table_path
 
 LEAST_SHARED = 0            # bytes from which on equal payloads are stored once
-RECORDS_PER_FILE = 5_000
+# (most bytes of a record, records in a file), so that a file's size is bounded
+FILE_SIZES = [(1 << 16, 1 << 12), (1 << 22, 1 << 6), (1 << 31, 1)]
+ENTRIES_PER_RANGE = 200_000     # index entries that one task merges in memory
 END = "\r\n\r\n"
 PAGE = "urn:page:"
 _ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -85,9 +88,22 @@ def records(pages: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED) -> None:
-    """Write gzipped WARC files into the new folder ``path``."""
-    (records(pages, least_shared).write.option("lineSep", END).option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+    """Write gzipped WARC files into the new folder ``path``.
+
+    Small and large records go to files of their own, with fewer records the
+    larger they are.  Writing the small ones tells whether there are larger
+    ones, so most tables are read once.
+    """
+    size, least = F.octet_length("value"), 0
+    for most, number in FILE_SIZES:
+        larger = Observation()
+        (records(pages, least_shared).observe(larger, F.count_if(size > most).alias("n"))
+         .where((size > least) & (size <= most))
+         .write.mode("append" if least else "errorifexists").option("lineSep", END)
+         .option("compression", "gzip").option("maxRecordsPerFile", number).text(path))
+        if not larger.get["n"]:
+            break
+        least = most
 
 
 def _page_of(field: str | None) -> int | None:
@@ -188,7 +204,11 @@ def merged(runs: list[Iterable], order: Callable) -> Iterator:
 
 def capture_histories(index: DataFrame) -> DataFrame:
     """The index entries of all files in one order: by url_key, captured_at and
-    page_id, within and across partitions."""
+    page_id, within and across partitions.
+
+    A task merges one range of them in memory.  There are more ranges the more
+    entries there are, and captures of one address can fall into several.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
@@ -203,7 +223,9 @@ def capture_histories(index: DataFrame) -> DataFrame:
         yield from table.take(pa.array(order, pa.int64())).select(names).to_batches(10_000)
 
     keys = ["url_key", "captured_at", "page_id"]
-    return (index.repartitionByRange(*keys).sortWithinPartitions("file", *keys)
+    ranges = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 -(-index.count() // ENTRIES_PER_RANGE))
+    return (index.repartitionByRange(ranges, *keys).sortWithinPartitions("file", *keys)
             .mapInArrow(merge, _ENTRY))
 
 

@@ -113,6 +113,19 @@ def test_archives_give_back_every_page(spark, tmp_path):
         None if keeper[html or ""] == i else keeper[html or ""]) for i, _, html, _ in pages}
 
 
+def test_large_pages_have_small_archives(spark, tmp_path):
+    sizes = [10, 10, 70_000, 70_000, 5_000_000, 5_000_000, 6_000_000]
+    pages = spark.createDataFrame([(i, f"http://h.org/{i}", f"{i}" + "é" * (n // 2), 0)
+                                   for i, n in enumerate(sizes)], SCHEMA).coalesce(1)
+    warc.write_archives(pages, f"{tmp_path}/archives")
+    found = warc.read_index(spark, f"{tmp_path}/archives").collect()
+    assert {r.page_id: r.payload_bytes for r in found} == {i: n + 1 for i, n in enumerate(sizes)}
+    together = {}
+    for r in found:
+        together.setdefault(r.file, set()).add(r.page_id)
+    assert sorted(map(sorted, together.values())) == [[0, 1], [2, 3], [4], [5], [6]]
+
+
 def test_histories_are_in_one_order(spark, small_dir, scratch_dir):
     warc.write_archives(spark.read.parquet(f"{small_dir}/pages.parquet").repartition(5),
                         f"{scratch_dir}/archives")
