@@ -93,6 +93,11 @@ def clean_merchant_details(merchants: DataFrame) -> DataFrame:
         "merchant_abn", "name", "category", "revenue_level", "take_rate"))
 
 
+def consumer_id_of(record: str) -> Column:
+    """The consumer id of a '|'-packed record; NULL unless it is an integer."""
+    return pipe_field(record, 5).try_cast("bigint")
+
+
 def clean_consumer_details(records: DataFrame, col: str = "record") -> DataFrame:
     """Split '|'-packed consumer records into name, state, postcode, gender
     and consumer id; the address (field 1) is dropped.
@@ -102,7 +107,7 @@ def clean_consumer_details(records: DataFrame, col: str = "record") -> DataFrame
     """
     parsed = records.select(
         pipe_field(col, 0).alias("name"),
-        pipe_field(col, 5).try_cast("bigint").alias("consumer_id"),
+        consumer_id_of(col).alias("consumer_id"),
         pipe_field(col, 4).alias("gender"),
         pipe_field(col, 2).alias("state"),
         pipe_field(col, 3).try_cast("int").alias("postcode"),

@@ -725,3 +725,31 @@ SELECT snapshot, period, CAST(orders - n AS BIGINT) AS orders_before,
   CAST(revenue - v AS DOUBLE) AS revenue_before, CAST(revenue AS DOUBLE) AS revenue_after
 FROM summed
 """
+
+# Unusable rows ------------------------------------------------------------------
+
+QUARANTINE_SQL = _BASE + """, judged AS (
+  SELECT 'purchases' AS table_name, order_id AS row_key,
+    CASE WHEN user_id NOT IN (SELECT user_id FROM user_map) THEN 'unknown_user' END AS unknown,
+    order_datetime AS day FROM purchases
+  UNION ALL SELECT 'consumer_fraud', user_id || '|' || strftime(order_datetime, '%Y-%m-%d'),
+    CASE WHEN user_id NOT IN (SELECT user_id FROM user_map) THEN 'unknown_user' END,
+    order_datetime FROM consumer_fraud
+  UNION ALL SELECT 'merchant_fraud', merchant_abn || '|' || strftime(order_datetime, '%Y-%m-%d'),
+    CASE WHEN merchant_abn NOT IN (SELECT merchant_abn FROM merchants) THEN 'unknown_merchant' END,
+    order_datetime FROM merchant_fraud),
+reasons AS (
+  SELECT table_name, row_key, coalesce(unknown, CASE WHEN day BETWEEN DATE '2021-03-01'
+    AND DATE '2022-08-28' THEN NULL ELSE 'out_of_range' END) AS reason FROM judged
+  UNION ALL SELECT 'merchant_records', CAST(merchant_abn AS VARCHAR),
+    CASE WHEN tags IS NULL THEN 'no_tags'
+      WHEN regexp_extract(tags, '^\\s*[\\(\\[]{2}.*?[\\)\\]]\\s*,\\s*[\\(\\[](.*?)[\\)\\]]', 1)
+        NOT IN ('a', 'b', 'c', 'd', 'e') THEN 'bad_level'
+      WHEN merchant_abn NOT IN (SELECT merchant_abn FROM merchants) THEN 'bad_rate' END
+  FROM merchant_records
+  UNION ALL SELECT 'consumer_records', record,
+    CASE WHEN TRY_CAST(string_split(record, '|')[6] AS BIGINT) IS NULL THEN 'no_consumer_id' END
+  FROM consumer_records)
+SELECT table_name, row_key, reason, count(*) AS num_rows
+FROM reasons WHERE reason IS NOT NULL GROUP BY ALL
+"""
