@@ -478,7 +478,7 @@ def _stream_orders(spark: SparkSession, base: str, folder: str, with_panel: bool
     orders = f"{base.rstrip('/')}/{{purchases.parquet}}"
     run_order_stream(spark, orders, read_raw(spark, base, "user_map"),
                      curated_path, f"{folder}/stream_checkpoint",
-                     panel_path=panel_path if with_panel else None, max_files_per_trigger=1)
+                     panel_path=panel_path if with_panel else None)
     return curated_path, panel_path
 
 

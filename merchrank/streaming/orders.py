@@ -11,6 +11,10 @@ the months the batch touches.  The panel is then recomputed for exactly
 those months from the curated table and written over its own partitions of
 the panel, so it is always the aggregate of everything curated so far.
 
+A batch rereads the months it touches, so a backlog over the same months is
+best taken at once: in many small batches, the work would grow with the square
+of their number.  That is the default; a batch may be larger than memory.
+
 Progress lives in the streaming checkpoint: a restart with the same
 checkpoint resumes after the last committed micro-batch.
 """
@@ -31,6 +35,7 @@ from merchrank.operators.cleaning import (
     ORDER_KEY_COLUMNS,
     ORDER_START,
     curate_transactions,
+    ensure_date_range,
 )
 from merchrank.sources.schemas import PURCHASES
 from merchrank.sources.tables import path_exists
@@ -73,23 +78,21 @@ class OrderStreamSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = curate_transactions(batch.select(*ORDER_KEY_COLUMNS, "snapshot"),
-                                   self.user_map, self.start, self.end)
-        rows = rows.withColumn(MONTH, period("order_datetime")).persist()
-        try:
-            # The months of a batch are a handful of values.  As literals they
-            # keep every other month's files from being read.
-            months = [r[0] for r in rows.select(MONTH).distinct().collect()]
-            new = rows
-            if months and path_exists(spark, self.curated_path):
-                existing = _read(spark, self.curated_path, CURATED).where(F.col(MONTH).isin(months))
-                new = rows.join(existing.select("order_id", MONTH), ["order_id", MONTH], "left_anti")
-            (new.select(*CURATED_COLUMNS, MONTH).write.mode("append")
-             .partitionBy(MONTH).parquet(self.curated_path))
-            if self.panel_path:
-                self._refresh_panel(spark, months)
-        finally:
-            rows.unpersist()
+        # The months of a batch are a handful of values.  As literals they
+        # keep every other month's files from being read.
+        dated = ensure_date_range(batch.select("order_datetime"), self.start, self.end)
+        months = [r[0] for r in dated.select(period("order_datetime")).distinct().collect()]
+        new = curate_transactions(batch.select(*ORDER_KEY_COLUMNS, "snapshot"),
+                                  self.user_map, self.start, self.end)
+        new = new.withColumn(MONTH, period("order_datetime"))
+        if months and path_exists(spark, self.curated_path):
+            existing = _read(spark, self.curated_path, CURATED).where(F.col(MONTH).isin(months))
+            new = new.join(existing.select("order_id", MONTH), ["order_id", MONTH], "left_anti")
+        # Dealt by month, so that a batch adds a few files to each.
+        (new.select(*CURATED_COLUMNS, MONTH).hint("rebalance", MONTH).write.mode("append")
+         .partitionBy(MONTH).parquet(self.curated_path))
+        if self.panel_path:
+            self._refresh_panel(spark, months)
 
     def _refresh_panel(self, spark: SparkSession, months: list) -> None:
         panel = monthly_counts(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from merchrank.plans import queries as Q
 from merchrank.sources.schemas import PURCHASES
@@ -34,3 +35,13 @@ def test_part_files_empty_start_and_restart(spark, scratch_dir):
     got = Q.stream_monthly_panel(spark, base, work).collect()
     assert sorted(tuple(r) for r in got) == [(7, "2021-05", 2, 5.0), (7, "2021-06", 1, 2.5)]
     assert len(Q.stream_curate_transactions(spark, base).collect()) == 3
+
+
+def test_a_backlog_is_one_batch(spark, scratch_dir):
+    base, work = f"{scratch_dir}/tables", f"{scratch_dir}/work"
+    write_tables(spark, base, [[order("a")], [order("b"), order("a")], [order("c")]])
+    assert len(Q.stream_curate_transactions(spark, base, work).collect()) == 3
+    write_tables(spark, base, [[order("d")], [order("a"), order("e")]])
+    assert len(Q.stream_curate_transactions(spark, base, work).collect()) == 5
+    batches = [n for n in os.listdir(f"{work}/stream_checkpoint/commits") if n.isdigit()]
+    assert len(batches) == 2
