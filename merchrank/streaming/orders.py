@@ -97,7 +97,7 @@ class OrderStreamSink:
     def _refresh_panel(self, spark: SparkSession, months: list) -> None:
         panel = monthly_counts(
             _read(spark, self.curated_path, CURATED).where(F.col(MONTH).isin(months)))
-        (panel.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (panel.hint("rebalance", "period").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("period").parquet(self.panel_path))
 
 

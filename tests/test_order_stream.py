@@ -45,3 +45,12 @@ def test_a_backlog_is_one_batch(spark, scratch_dir):
     assert len(Q.stream_curate_transactions(spark, base, work).collect()) == 5
     batches = [n for n in os.listdir(f"{work}/stream_checkpoint/commits") if n.isdigit()]
     assert len(batches) == 2
+
+
+def test_the_panel_of_a_backlog_is_written_once(spark, scratch_dir):
+    base, work = f"{scratch_dir}/tables", f"{scratch_dir}/work"
+    june = dt.date(2021, 6, 1)
+    write_tables(spark, base, [[order("a"), order("b", day=june)], [order("a"), order("c")]])
+    got = Q.stream_monthly_panel(spark, base, work).collect()
+    assert sorted(tuple(r) for r in got) == [(7, "2021-05", 2, 5.0), (7, "2021-06", 1, 2.5)]
+    assert [n for n in os.listdir(f"{work}/stream_checkpoint/commits") if n.isdigit()] == ["0"]
