@@ -28,6 +28,8 @@ class Stored(Exception):
 
 @pytest.mark.parametrize("job", [
     "rank_merchants_with_imputed_risk",
+    "impute_consumer_fraud",
+    "impute_merchant_fraud",
 ])
 def test_job_stores_its_orders(spark, small_dir, monkeypatch, job):
     def stop(project, *unneeded):
