@@ -30,6 +30,8 @@ class Stored(Exception):
     "rank_merchants_with_imputed_risk",
     "impute_consumer_fraud",
     "impute_merchant_fraud",
+    "linear_model_coefficients",
+    "model_holdout_metrics",
 ])
 def test_job_stores_its_orders(spark, small_dir, monkeypatch, job):
     def stop(project, *unneeded):
