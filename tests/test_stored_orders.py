@@ -32,6 +32,8 @@ class Stored(Exception):
     "impute_merchant_fraud",
     "linear_model_coefficients",
     "model_holdout_metrics",
+    "fraud_model_importance",
+    "encode_features",
 ])
 def test_job_stores_its_orders(spark, small_dir, monkeypatch, job):
     def stop(project, *unneeded):
