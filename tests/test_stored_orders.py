@@ -34,6 +34,7 @@ class Stored(Exception):
     "model_holdout_metrics",
     "fraud_model_importance",
     "encode_features",
+    "tune_fraud_models",
 ])
 def test_job_stores_its_orders(spark, small_dir, monkeypatch, job):
     def stop(project, *unneeded):
