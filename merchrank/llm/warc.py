@@ -25,6 +25,7 @@ from merchrank.sources.tables import table_path
 LEAST_SHARED = 0            # bytes from which on equal payloads are stored once
 # (most bytes of a record, records in a file), so that a file's size is bounded
 FILE_SIZES = [(1 << 16, 1 << 12), (1 << 22, 1 << 6), (1 << 31, 1)]
+FIELD_BYTES = 1000          # more than a record's fields take, without its address
 ENTRIES_PER_RANGE = 200_000     # index entries that one task merges in memory
 END = "\r\n\r\n"
 PAGE = "urn:page:"
@@ -44,13 +45,14 @@ def base32(digest: Column) -> Column:
     return F.concat(*letters)
 
 
-def records(pages: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
+def records(pages: DataFrame, least_shared: int = LEAST_SHARED, over: int = 0) -> DataFrame:
     """One WARC record per page as text in ``value``, without its closing blank
     lines.  ``pages`` has page_id, url, html and, if known, captured_at.
 
     Among equal payloads of ``least_shared`` bytes or more, the largest page_id
     is a response and the others are revisits of it.  NULL html is an empty
-    payload.  Rows that repeat the largest page_id are responses too.
+    payload.  Rows that repeat the largest page_id are responses too.  Pages
+    too short for a record of more than ``over`` bytes are left out.
     """
     when = F.col("captured_at") if "captured_at" in pages.columns else F.current_timestamp()
     full = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
@@ -61,6 +63,10 @@ def records(pages: DataFrame, least_shared: int = LEAST_SHARED) -> DataFrame:
     shared = (full.where(F.octet_length("html") >= least_shared).groupBy("sha1")
               .agg(F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1).select("sha1", "keeper"))
+    if over:
+        # An escaped character of an address takes three bytes.
+        most = F.octet_length("html") + 3 * F.coalesce(F.octet_length("url"), F.lit(0)) + FIELD_BYTES
+        full = full.where(most > over)
     full = full.join(shared, "sha1", "left").withColumn("digest", base32(F.col("sha1")))
     revisit = F.coalesce(F.col("keeper") != F.col("page_id"), F.col("keeper").isNotNull())
     n = F.octet_length("html")
@@ -92,12 +98,12 @@ def write_archives(pages: DataFrame, path: str, least_shared: int = LEAST_SHARED
 
     Small and large records go to files of their own, with fewer records the
     larger they are.  Writing the small ones tells whether there are larger
-    ones, so most tables are read once.
+    ones, and only pages long enough for these are then dealt out again.
     """
     size, least = F.octet_length("value"), 0
     for most, number in FILE_SIZES:
         larger = Observation()
-        (records(pages, least_shared).observe(larger, F.count_if(size > most).alias("n"))
+        (records(pages, least_shared, least).observe(larger, F.count_if(size > most).alias("n"))
          .where((size > least) & (size <= most))
          .write.mode("append" if least else "errorifexists").option("lineSep", END)
          .option("compression", "gzip").option("maxRecordsPerFile", number).text(path))

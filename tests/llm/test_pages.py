@@ -144,3 +144,14 @@ def test_loser_tree():
     runs = [[1, 4, 9], [], [2, 2, 8], [0]]
     assert [*warc.merged(runs, lambda x: x)] == [0, 1, 2, 2, 4, 8, 9]
     assert [*warc.merged([], lambda x: x)] == []
+
+
+def test_only_long_pages_are_dealt_again_for_large_records(spark):
+    long = "x" * 100_000
+    pages = spark.createDataFrame([(1, "http://a.b/", "short"), (2, "http://a.b/", long),
+                                   (3, None, long), (4, "http://a.b/" + "\n" * 30_000, None)],
+                                  "page_id long, url string, html string")
+    whole = warc.records(pages).where("octet_length(value) > 65536").collect()
+    found = warc.records(pages, over=65536).collect()
+    assert len(found) == 3 and {r.value[:60] for r in whole} <= {r.value[:60] for r in found}
+    assert sum("WARC-Type: revisit" in r.value for r in found) == 1
