@@ -191,6 +191,16 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
                     start = end
 
 
+def added_up(counts: DataFrame) -> DataFrame:
+    """The sum of ``n`` for each ``key``.
+
+    Rows are dealt out by key before they are added up.  They are sums over many
+    texts already, and few keys come again in one task: adding them up there once
+    more would hold nearly all phrases of the task in memory.
+    """
+    return counts.repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def frequent(docs: DataFrame, least: int, known: Bitmap, before: Bitmap | None = None,
              longest: int = LONGEST) -> DataFrame:
     """(key, n) of the phrases with known parts that occur ``least`` times or
@@ -210,8 +220,7 @@ def frequent(docs: DataFrame, least: int, known: Bitmap, before: Bitmap | None =
                 held, size = [np.zeros(0, np.uint64)], 0
         yield counted(held)
 
-    return stored(docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-                  .where(F.col("n") >= least), "phrases")
+    return stored(added_up(docs.mapInArrow(count, "key long, n long")).where(F.col("n") >= least), "phrases")
 
 
 def proposed(docs: DataFrame, least: int = LEAST, sampled: int = SAMPLED) -> Bitmap:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from merchrank.llm.collocations import collocations
+from merchrank.llm.collocations import added_up, collocations
 
 SCHEMA = "doc_id long, text string, lang string, n long, phrase string"
 UPPER = {chr(c): chr(c + 32) for c in range(65, 91)}
@@ -72,3 +72,12 @@ def test_a_sample_without_documents(spark):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_counts_are_added_up_after_the_shuffle_only(spark):
+    """A task that reads texts doesn't keep its phrases to add them up."""
+    total = added_up(spark.createDataFrame([(5, 1), (7, 2), (5, 3), (-1, 4)], "key long, n long"))
+    assert {tuple(r) for r in total.collect()} == {(5, 4), (7, 2), (-1, 4)}
+    after, *before = total._jdf.queryExecution().sparkPlan().toString().split("Exchange")
+    assert "Aggregate" in after
+    assert len(before) == 1 and "Aggregate" not in before[0]
