@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from merchrank.operators import cleaning, features, panel, profiling, regions, segments, valuation
+from merchrank.operators import cleaning, features, panel, profiling, regions, sales, segments, valuation
 from merchrank.operators.nearest import nearest_donor
 from merchrank.operators.ranking import exact_percentiles, numbered
 
@@ -110,6 +110,19 @@ def test_complete_merchants_needs_every_month(spark):
     assert [r.merchant_abn for r in c.collect()] == [1]
 
 
+def test_profitability_adds_up_orders_unsorted(spark):
+    rows = [(1, "a", 5.0, 10.0, 20.0, None), (1, "a", 5.0, 0.3, None, None), (1, "b", 1.0, 100.0, 40.0, None),
+            (1, None, None, 7.0, None, None), (2, None, None, 3.0, None, 8.0), (None, "c", 2.0, 50.0, 1.0, 2.0)]
+    orders = spark.createDataFrame(rows, "merchant_abn long, name string, take_rate double, "
+                                         "dollar_value double, consumer_fp double, merchant_fp double")
+    found = sales.merchant_profitability(orders)
+    got = {r[0]: tuple(r)[1:] for r in found.collect()}
+    assert got == {1: ("b", 1.515, 117.3, 29.325, 4, 30.0, None), 2: (None, None, 3.0, 3.0, 1, None, 8.0),
+                   None: ("c", 1.0, 50.0, 50.0, 1, 1.0, 2.0)}
+    steps = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "HashAggregate" in steps[-1] and "Sort" not in steps[-1]
+
+
 def test_weighted_risk(spark):
     p = spark.createDataFrame([(1, "2021-01", 1, 10.0, None, 1.0, 1.0, 5.0, 0.1),
                                (1, "2021-02", 3, 30.0, None, 1.0, 1.0, 5.0, 0.1)],
