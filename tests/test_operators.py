@@ -110,6 +110,16 @@ def test_complete_merchants_needs_every_month(spark):
     assert [r.merchant_abn for r in c.collect()] == [1]
 
 
+def test_panel_reads_orders_once(spark, scratch_dir):
+    _panel_rows(spark, {1: [10.0, 15.0, 12.0], 2: [10.0, 15.0], None: [1.0, 2.0, 2.0]}).write.parquet(
+        f"{scratch_dir}/orders")
+    orders = spark.read.parquet(f"{scratch_dir}/orders")
+    p = panel.monthly_merchant_panel(orders, "2021-02", "2021-03")
+    assert not set(p.inputFiles()) & set(orders.inputFiles())
+    assert sorted((r.merchant_abn, r.period, r.revenue_growth) for r in p.collect()) == [
+        (1, "2021-02", 0.5), (1, "2021-03", -0.2)]
+
+
 def test_profitability_adds_up_orders_unsorted(spark):
     rows = [(1, "a", 5.0, 10.0, 20.0, None), (1, "a", 5.0, 0.3, None, None), (1, "b", 1.0, 100.0, 40.0, None),
             (1, None, None, 7.0, None, None), (2, None, None, 3.0, None, 8.0), (None, "c", 2.0, 50.0, 1.0, 2.0)]
